@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from decanter.functions import (
@@ -141,7 +141,7 @@ def classify_members(incoming: DataFrame, dim: DataFrame, spec: DimensionSpec,
 
 
 def scd2_update(dim: DataFrame, incoming: DataFrame, spec: DimensionSpec, as_of: Column,
-                change: str = "any") -> DataFrame:
+                change: str = "any", observation: Observation | None = None) -> DataFrame:
     """The next snapshot of a type 2 dimension after applying one batch.
 
     * a key with no active version gets one (start ``as_of``, open end);
@@ -151,12 +151,14 @@ def scd2_update(dim: DataFrame, incoming: DataFrame, spec: DimensionSpec, as_of:
 
     New surrogate keys hash (natural key, version number), where the version
     number counts the key's existing rows, so a retry produces equal keys.
-    Re-applying the same batch changes nothing.
+    Re-applying the same batch changes nothing.  When an ``observation`` is
+    given it collects ``inserted`` (new keys) and ``changed`` (keys given a new
+    version) while the result is written, without a separate job.
     """
     key = spec.natural
     status = classify_members(incoming, dim, spec, change)
     versions = dim.groupBy(key).agg(F.count(F.lit(1)).alias("__versions"))
-    opens = status.filter((F.col("membership") == "incoming_only") | F.col("changed")).select(key)
+    opens = status.filter((F.col("membership") == "incoming_only") | F.col("changed")).select(key, "membership")
 
     closing = status.filter(F.col("changed")).select(key).withColumn("__close", F.lit(True))
     current = dim.join(closing, key, "left").withColumns({
@@ -166,6 +168,10 @@ def scd2_update(dim: DataFrame, incoming: DataFrame, spec: DimensionSpec, as_of:
 
     fresh = (incoming.join(opens, key).join(versions, key, "left")
              .withColumn("__version", F.coalesce(F.col("__versions"), F.lit(0)) + 1))
+    if observation is not None:
+        fresh = fresh.observe(observation,
+                              F.count(F.when(F.col("membership") == "incoming_only", 1)).alias("inserted"),
+                              F.count(F.when(F.col("membership") == "both", 1)).alias("changed"))
     fresh = fresh.select(
         hash_key(key, "__version", tag=spec.name).alias(spec.surrogate),
         *[F.col(c) for c in [key, *spec.untracked, *spec.tracked]],
