@@ -129,6 +129,22 @@ class Warehouse:
             parts.append(appended.filter(F.col("batch").isin(loads)).select(*SALES_FACT.names))
         return _union(parts) if parts else self._empty(SALES_FACT)
 
+    def appended_facts(self) -> DataFrame:
+        """Facts of committed loads only (without seed facts)."""
+        loads = self.committed_loads()
+        appended = self._read(self.path("sales_fact"))
+        if appended is None or not loads:
+            return self._empty(SALES_FACT)
+        return appended.filter(F.col("batch").isin(loads)).select(*SALES_FACT.names)
+
+    def ingested(self) -> DataFrame:
+        """Staged lines of committed ingests only (without seed lines)."""
+        ingests = self.committed_ingests()
+        appended = self._read(self.path("staged_lines"))
+        if appended is None or not ingests:
+            return self._empty(STAGED_LINES)
+        return appended.filter(F.col("ingest").isin(ingests)).select(*STAGED_LINES.names)
+
     def batch_facts(self, batch: int) -> DataFrame:
         df = self._read(self.path("sales_fact", f"batch={batch}"))
         return df.select(*SALES_FACT.names) if df is not None else self._empty(SALES_FACT)

@@ -60,3 +60,30 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a package importable in executor Python workers (``addPyFile`` of a zip).
+
+    Needed when the package is not installed on the executors, e.g. when it
+    is run from a source checkout.  Defaults to the decanter package itself;
+    each package is shipped once per process.
+    """
+    import zipfile
+
+    package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
+    if package_dir in _SHIPPED:
+        return
+    name = os.path.basename(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="decanter-code-"), f"{name}.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.join(name, os.path.relpath(full, package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(package_dir)
