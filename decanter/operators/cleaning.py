@@ -26,7 +26,7 @@ def normalize_tokens(lines: DataFrame, columns: list[str] = RAW_COLUMNS) -> Data
     return lines.withColumns({c: null_if_token(c) for c in columns})
 
 
-def clean_lines(staged: DataFrame) -> DataFrame:
+def clean_lines(staged: DataFrame, within: list[str] | None = None) -> DataFrame:
     """Clean one batch of staged lines.
 
     In order: null tokens become null; the first line of each repeated
@@ -34,13 +34,15 @@ def clean_lines(staged: DataFrame) -> DataFrame:
     descriptive values become 'Unknown'; lines missing any other raw value are
     dropped; ``date`` is parsed (unparsable text gives null, the line stays);
     the six price and sale columns are parsed as numbers (non-numbers give
-    null).  Other text is kept as sent.
+    null).  Other text is kept as sent.  ``within`` names columns that split
+    the lines into separate batches (e.g. a run day), each de-duplicated on
+    its own.
     """
     tokens = normalize_tokens(staged)
-    kept = drop_superseded(tokens)
+    kept = drop_superseded(tokens, keys=[*(within or []), *BUSINESS_KEY])
     filled = kept.drop(*DROPPED_COLUMNS).fillna(UNKNOWN, subset=FILL_UNKNOWN)
     complete = filled.dropna(how="any", subset=REQUIRED_COLUMNS)
-    return _typed(complete).select(*CLEAN_COLUMNS)
+    return _typed(complete).select(*CLEAN_COLUMNS, *(within or []))
 
 
 def _typed(lines: DataFrame) -> DataFrame:

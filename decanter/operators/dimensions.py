@@ -220,3 +220,36 @@ def repair_duplicate_versions(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
 def current_versions(dim: DataFrame) -> DataFrame:
     """Active rows only: the rows key lookups use."""
     return dim.filter(F.col("is_active"))
+
+
+def scd2_history(incoming_runs: DataFrame, spec: DimensionSpec, run_date: str = "run_date") -> DataFrame:
+    """A type 2 dimension rebuilt from scratch by applying per-run members in run order.
+
+    ``incoming_runs`` has one row per (natural key, run) with the tracked
+    values the run brings.  Starting from an empty dimension, a run opens a
+    version when the key is new or any tracked value differs (null-safe) from
+    the key's current version, and closes the previous one on the run date.
+    That is the same as cutting each key's run sequence wherever its values
+    change, so the whole history comes from windows over the runs of each
+    key, with no loop over runs.
+    """
+    key = spec.natural
+    w = Window.partitionBy(key).orderBy(run_date)
+    changed = None
+    for c in spec.tracked:
+        term = ~F.col(c).eqNullSafe(F.lag(c).over(w))
+        changed = term if changed is None else changed | term
+    first = F.lag(F.lit(1)).over(w).isNull()
+    marked = incoming_runs.withColumn("__opens", first | changed)
+    opened = marked.filter(F.col("__opens"))
+    wv = Window.partitionBy(key).orderBy(run_date)
+    versions = opened.withColumns({
+        "__version": F.row_number().over(wv),
+        "end_date": F.lead(run_date).over(wv),
+    })
+    return versions.select(
+        hash_key(key, "__version", tag=spec.name).alias(spec.surrogate), key,
+        *spec.untracked, *spec.tracked,
+        F.col(run_date).alias("start_date"), F.col("end_date"),
+        F.col("end_date").isNull().alias("is_active"),
+    )
