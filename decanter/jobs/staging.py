@@ -117,3 +117,10 @@ def quarterly_profit_report(spark: SparkSession, root: str) -> DataFrame:
 def sales_line_measures(spark: SparkSession, root: str) -> DataFrame:
     from decanter.functions.measures import MEASURES, sales_measures
     return sales_measures(clean(spark, root)).select("line_id", *MEASURES)
+
+
+def split_feed_batches(spark: SparkSession, root: str, size: int = 100_000, first: int = 11,
+                       last: int = 14) -> DataFrame:
+    """Staged lines cut into numbered batches of ``size`` in staging order, batches first..last."""
+    narrow = staged(spark, root).select("line_id", "processed_timestamp", "file_name")
+    return ordering.split_batches(narrow, size, first, last).select("line_id", "batch", "position")

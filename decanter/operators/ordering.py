@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from decanter.operators.joins import join_null_safe, row_count_at_most
 from decanter.schemas import STAGING_ORDER
-from decanter.session import shuffle_partitions
+from decanter.session import checkpoint_root, shuffle_partitions
 
 # A group with more rows than this is "hot": it is ranked by the distributed
 # position method instead of a window, so no task holds a whole hot group.
@@ -40,6 +40,11 @@ def with_positions(df: DataFrame, order: list[str], name: str = "position",
         "__part": F.shiftright(F.col("__id"), _LOCAL_BITS),
         "__local": F.col("__id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
     })
+    # Range boundaries come from a sample that differs between evaluations, so
+    # the numbered rows are materialized once (a reliable checkpoint in the
+    # shared checkpoint folder) and both the counts and the rows read that copy.
+    checkpoint_root(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     # One row per partition: how many rows come before it.
     counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
@@ -142,3 +147,11 @@ def _edge_rows(df: DataFrame, n: int, order: list[str], descending: bool) -> Dat
         narrowed = df.filter(F.col(lead) >= cutoff) if descending else df.filter(F.col(lead) <= cutoff)
     sort_cols = [F.desc(c) if descending else F.asc(c) for c in order]
     return narrowed.orderBy(*sort_cols).limit(n)
+
+
+def split_batches(df: DataFrame, size: int, first: int, last: int,
+                  order: list[str] = STAGING_ORDER) -> DataFrame:
+    """Number rows 1..N in ``order``; row k is in batch ceil(k / size); keep batches first..last."""
+    placed = with_positions(df, order, "position")
+    batch = F.floor((F.col("position") - 1) / size).cast("bigint") + 1
+    return placed.withColumn("batch", batch).filter(F.col("batch").between(first, last))
