@@ -31,8 +31,9 @@ def weekday_name(d: Column | str) -> Column:
 
 
 def quarter_label(year: Column | str, quarter: Column | str) -> Column:
-    """Text such as '2023-Q4'."""
-    return F.format_string("%d-Q%d", _col(year), _col(quarter))
+    """Text such as '2023-Q4'; null when either part is null."""
+    y, q = _col(year), _col(quarter)
+    return F.when(y.isNotNull() & q.isNotNull(), F.format_string("%d-Q%d", y, q))
 
 
 def calendar_parts(d: Column | str) -> dict[str, Column]:
