@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # Accepted sale-date formats, tried in order: ISO first, then US month/day/year.
 DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy")
 
+# A loose shape per format: text of another shape is not handed to the parser,
+# whose failures are costly; the parser still decides what is valid.
+_SHAPES = {"yyyy-MM-dd": r"^[0-9]+-[0-9]+-[0-9]+$", "M/d/yyyy": r"^[0-9]+/[0-9]+/[0-9]+$"}
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -16,7 +20,11 @@ def _col(c: Column | str) -> Column:
 def parse_date(c: Column | str, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
     """Text to date by the first format that parses it strictly; else null."""
     c = _col(c)
-    return F.coalesce(*[F.try_to_date(c, f) for f in formats])
+    parsed = []
+    for f in formats:
+        attempt = F.try_to_date(c, f)
+        parsed.append(F.when(c.rlike(_SHAPES[f]), attempt) if f in _SHAPES else attempt)
+    return F.coalesce(*parsed)
 
 
 def date_key(d: Column | str) -> Column:
