@@ -15,14 +15,22 @@ def write_csv(df: DataFrame, folder: str) -> None:
     so the two stay apart when read back.
     """
     (df.write.mode("overwrite").option("header", True).option("escape", '"').option("quote", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", None).option("emptyValue", '""').csv(folder))
 
 
+# Unquoted empty fields are read as this marker, which Spark then turns into
+# null, while a quoted empty field stays empty text.
+NULL_MARKER = "\u0000"
+
+
 def read_csv_text(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
     """Read headered CSV back as text, honouring quotes and quoted line breaks."""
     schema = ", ".join(f"`{c}` string" for c in columns)
     return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("escape", '"').option("enforceSchema", False).csv(folder))
+            .option("escape", '"').option("enforceSchema", False)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", NULL_MARKER).csv(folder))
 
 
 def export_staged_csv(staged: DataFrame, folder: str) -> DataFrame:

@@ -98,6 +98,7 @@ def read_csv_lines(spark: SparkSession, paths: list[str], folder: str) -> DataFr
         cols = ", ".join(f"{c} string" for c in RAW_COLUMNS)
         return spark.createDataFrame([], f"path string, line_id bigint, {cols}")
     raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("enforceSchema", False).option("mode", "PERMISSIVE")
            .csv(paths))
     for c in RAW_COLUMNS:
