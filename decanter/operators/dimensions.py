@@ -149,35 +149,59 @@ def scd2_update(dim: DataFrame, incoming: DataFrame, spec: DimensionSpec, as_of:
       active versions closed on ``as_of`` and gets one new active version;
     * everything else, including keys absent from the batch, is unchanged.
 
-    New surrogate keys hash (natural key, version number), where the version
-    number counts the key's existing rows, so a retry produces equal keys.
-    Re-applying the same batch changes nothing.  When an ``observation`` is
-    given it collects ``inserted`` (new keys) and ``changed`` (keys given a new
-    version) while the result is written, without a separate job.
+    The current rows and the incoming rows (one per key) are unioned and
+    decided together with aggregates over a window per natural key, so the
+    update costs one exchange of dimension-sized data.  New surrogate keys
+    hash (natural key, version number), where the version number counts the
+    key's existing rows, so a retry produces equal keys.  Re-applying the
+    same batch changes nothing.  When an ``observation`` is given it collects
+    ``inserted`` (new keys) and ``changed`` (keys given a new version) while
+    the result is written, without a separate job.
     """
     key = spec.natural
-    status = classify_members(incoming, dim, spec, change)
-    versions = dim.groupBy(key).agg(F.count(F.lit(1)).alias("__versions"))
-    opens = status.filter((F.col("membership") == "incoming_only") | F.col("changed")).select(key, "membership")
-
-    closing = status.filter(F.col("changed")).select(key).withColumn("__close", F.lit(True))
-    current = dim.join(closing, key, "left").withColumns({
-        "end_date": F.when(F.col("__close") & F.col("is_active"), as_of).otherwise(F.col("end_date")),
-        "is_active": F.when(F.col("__close") & F.col("is_active"), F.lit(False)).otherwise(F.col("is_active")),
-    }).drop("__close")
-
-    fresh = (incoming.join(opens, key).join(versions, key, "left")
-             .withColumn("__version", F.coalesce(F.col("__versions"), F.lit(0)) + 1))
+    values = [*spec.untracked, *spec.tracked]
+    current = dim.select(*spec.columns).withColumn("__incoming", F.lit(False))
+    fresh = incoming.select(
+        F.lit(None).cast("bigint").alias(spec.surrogate), key, *values,
+        F.lit(None).cast("date").alias("start_date"), F.lit(None).cast("date").alias("end_date"),
+        F.lit(None).cast("boolean").alias("is_active"), F.lit(True).alias("__incoming"))
+    rows = current.unionByName(fresh)
+
+    w = Window.partitionBy(key)
+    incoming_value = {c: F.max(F.when(F.col("__incoming"), F.struct(F.col(c).alias("v")))).over(w) for c in spec.tracked}
+    differs = [(F.col("is_active") & ~F.col("__incoming"))
+               & ~F.struct(F.col(c).alias("v")).eqNullSafe(incoming_value[c]) for c in spec.tracked]
+    if change == "any":
+        row_differs = differs[0]
+        for d in differs[1:]:
+            row_differs = row_differs | d
+    else:
+        row_differs = differs[0]
+        for d in differs[1:]:
+            row_differs = row_differs & d
+    decided = rows.withColumns({
+        "__in_batch": F.max(F.col("__incoming").cast("int")).over(w) == 1,
+        "__active_rows": F.sum(F.when(~F.col("__incoming") & F.col("is_active"), 1).otherwise(0)).over(w),
+        "__changed": F.max(F.coalesce(row_differs, F.lit(False)).cast("int")).over(w) == 1,
+        "__versions": F.sum(F.when(~F.col("__incoming"), 1).otherwise(0)).over(w),
+    })
+    decided = decided.withColumn("__changed", F.col("__in_batch") & F.col("__changed"))
+    opens = F.col("__in_batch") & ((F.col("__active_rows") == 0) | F.col("__changed"))
+
+    kept = decided.filter(~F.col("__incoming")).withColumns({
+        "end_date": F.when(F.col("__changed") & F.col("is_active"), as_of).otherwise(F.col("end_date")),
+        "is_active": F.when(F.col("__changed") & F.col("is_active"), F.lit(False)).otherwise(F.col("is_active")),
+    })
+    opened = decided.filter(F.col("__incoming") & opens)
     if observation is not None:
-        fresh = fresh.observe(observation,
-                              F.count(F.when(F.col("membership") == "incoming_only", 1)).alias("inserted"),
-                              F.count(F.when(F.col("membership") == "both", 1)).alias("changed"))
-    fresh = fresh.select(
-        hash_key(key, "__version", tag=spec.name).alias(spec.surrogate),
-        *[F.col(c) for c in [key, *spec.untracked, *spec.tracked]],
-        as_of.alias("start_date"), F.lit(None).cast("date").alias("end_date"), F.lit(True).alias("is_active"),
-    )
-    return current.select(*spec.columns).unionByName(fresh.select(*spec.columns))
+        opened = opened.observe(observation,
+                                F.count(F.when(F.col("__active_rows") == 0, 1)).alias("inserted"),
+                                F.count(F.when(F.col("__active_rows") > 0, 1)).alias("changed"))
+    opened = opened.withColumns({
+        spec.surrogate: hash_key(key, F.col("__versions") + 1, tag=spec.name),
+        "start_date": as_of, "end_date": F.lit(None).cast("date"), "is_active": F.lit(True),
+    })
+    return kept.select(*spec.columns).unionByName(opened.select(*spec.columns))
 
 
 def version_numbers(dim: DataFrame, spec: DimensionSpec) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from decanter.functions import coerce_int, hash_key, to_decimal_exact, to_money, whole_number
 from decanter.functions.measures import sales_measures
-from decanter.operators.joins import broadcast_if_small
+from decanter.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from decanter.schemas import FACT_COLUMNS, FACT_MONEY_COLUMNS
 
 MARGIN_LIMIT = 999.99
@@ -47,17 +47,28 @@ def line_lookup_keys(lines: DataFrame, store_rule: str = "truncate") -> DataFram
     return lines.withColumn("store_id", store_id)
 
 
-def resolve_keys(lines: DataFrame, dims: dict[str, DataFrame], date_dim: DataFrame) -> DataFrame:
+def _small(df: DataFrame, rows: int | None) -> DataFrame:
+    """Broadcast when a known row count (an upper bound) is small, else check the size."""
+    if rows is not None:
+        return F.broadcast(df) if rows <= BROADCAST_MAX_ROWS else df
+    return broadcast_if_small(df)
+
+
+def resolve_keys(lines: DataFrame, dims: dict[str, DataFrame], date_dim: DataFrame,
+                 known_rows: dict[str, int | None] | None = None) -> DataFrame:
     """Add date_key, store_key, item_key, vendor_key and ``<dim>_versions`` to dated clean lines.
 
     A miss gives -1; a key with two or more active versions gives null.
+    ``known_rows`` may give each dimension's row count (a bound on its key
+    map), which saves the size check before broadcasting.
     """
-    out = line_lookup_keys(lines).join(broadcast_if_small(date_key_map(date_dim)), "date", "left")
+    known_rows = known_rows or {}
+    out = line_lookup_keys(lines).join(_small(date_key_map(date_dim), known_rows.get("date")), "date", "left")
     out = out.withColumn("date_key", F.coalesce(F.col("date_key"), F.lit(-1).cast("bigint")))
     for name, (natural, surrogate) in LOOKUPS.items():
         kmap = active_key_map(dims[name], natural, surrogate).withColumnRenamed(
             "active_versions", f"{name}_versions")
-        out = out.join(broadcast_if_small(kmap), natural, "left").withColumn(
+        out = out.join(_small(kmap, known_rows.get(name)), natural, "left").withColumn(
             surrogate,
             F.when(F.col(f"{name}_versions").isNull(), F.lit(-1).cast("bigint")).otherwise(F.col(surrogate)))
     return out
@@ -88,10 +99,11 @@ def reject_reasons(dims_resolved: bool = True) -> Column:
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*reasons))))
 
 
-def measured_lines(clean: DataFrame, dims: dict[str, DataFrame], date_dim: DataFrame) -> DataFrame:
+def measured_lines(clean: DataFrame, dims: dict[str, DataFrame], date_dim: DataFrame,
+                   known_rows: dict[str, int | None] | None = None) -> DataFrame:
     """Clean lines with measures, resolved keys (dated lines only get keys) and reject reasons."""
     measured = sales_measures(clean)
-    resolved = resolve_keys(measured, dims, date_dim)
+    resolved = resolve_keys(measured, dims, date_dim, known_rows)
     return resolved.withColumn("reasons", reject_reasons())
 
 

@@ -12,6 +12,7 @@ writes of the same batch.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -70,12 +71,15 @@ class LoadRun:
         intent = wh.pending_intent()
         if intent is not None:
             return cls(wh, intent["batch"], intent["run_time"], intent["mark"], intent["until"])
-        mark = high_water_mark(wh.facts()).collect()[0][0]
+        mark = wh.latest_load_time() or EPOCH_MARK
         lines = pending_lines(wh.staged(), mark, until)
-        latest = lines.agg(F.max("processed_timestamp")).collect()[0][0]
-        if latest is None:
+        if run_time is None:
+            run_time = lines.agg(F.max("processed_timestamp")).collect()[0][0]
+            if run_time is None:
+                return None
+        elif lines.limit(1).count() == 0:
             return None
-        return cls(wh, wh.next_batch_id(), run_time or latest, mark, until)
+        return cls(wh, wh.next_batch_id(), run_time, mark, until)
 
     def lines(self) -> DataFrame:
         return pending_lines(self.wh.staged(), self.mark, self.until)
@@ -112,25 +116,43 @@ class LoadRun:
         return ann.filter(~F.col("superseded") & ~F.col("incomplete")).drop("superseded", "incomplete")
 
     def write_dimensions(self) -> dict[str, DataFrame]:
-        """Write the next date, store, item and vendor snapshots; return them read back."""
+        """Write the next date, store, item and vendor snapshots; return them read back.
+
+        The four snapshots are independent dimension-sized jobs, so they are
+        submitted together from a small thread pool and run side by side.
+        """
         clean = self.clean()
         wh = self.wh
-        dates = wh.dimension("date")
-        date_obs = Observation()
-        fresh_dates = D.new_dates(clean, dates).observe(date_obs, F.count(F.lit(1)).alias("date_inserted"))
-        out = {"date": wh.write(dates.unionByName(fresh_dates), *self._folder("date_dim"))}
-        self.metrics.update(date_obs.get)
-        incoming = {
-            "store": D.incoming_stores(clean),
-            "item": D.incoming_items(clean).filter(~F.col("price_overflow")).drop("price_overflow"),
-            "vendor": D.incoming_vendors(clean),
-        }
-        for name, spec in D.SPECS.items():
-            obs = Observation()
-            nxt = D.scd2_update(wh.dimension(name), incoming[name], spec, self.as_of, observation=obs)
-            out[name] = wh.write(nxt, *self._folder(f"{name}_dim"))
+
+        def write_dates() -> tuple[str, DataFrame, dict]:
+            dates = wh.dimension("date")
+            obs, size = Observation(), Observation()
+            fresh = D.new_dates(clean, dates).observe(obs, F.count(F.lit(1)).alias("date_inserted"))
+            snapshot = dates.unionByName(fresh).observe(size, F.count(F.lit(1)).alias("rows"))
+            out = wh.write(snapshot, *self._folder("date_dim"))
+            return "date", out, {**obs.get, "date_rows": size.get["rows"]}
+
+        def write_scd2(name: str) -> tuple[str, DataFrame, dict]:
+            spec = D.SPECS[name]
+            incoming = {
+                "store": lambda: D.incoming_stores(clean),
+                "item": lambda: D.incoming_items(clean).filter(~F.col("price_overflow")).drop("price_overflow"),
+                "vendor": lambda: D.incoming_vendors(clean),
+            }[name]()
+            obs, size = Observation(), Observation()
+            nxt = D.scd2_update(wh.dimension(name), incoming, spec, self.as_of, observation=obs)
+            out = wh.write(nxt.observe(size, F.count(F.lit(1)).alias("rows")), *self._folder(f"{name}_dim"))
             got = obs.get
-            self.metrics[f"{name}_inserted"], self.metrics[f"{name}_changed"] = got["inserted"], got["changed"]
+            return name, out, {f"{name}_inserted": got["inserted"], f"{name}_changed": got["changed"],
+                               f"{name}_rows": size.get["rows"]}
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            futures = [pool.submit(write_dates)] + [pool.submit(write_scd2, n) for n in D.SPECS]
+            results = [f.result() for f in futures]
+        out = {}
+        for name, df, metrics in results:
+            out[name] = df
+            self.metrics.update(metrics)
         return out
 
     def written_dimensions(self) -> dict[str, DataFrame]:
@@ -140,7 +162,8 @@ class LoadRun:
     def write_measured(self) -> DataFrame:
         dims = self.written_dimensions()
         obs = Observation()
-        measured = FX.measured_lines(self.clean(), dims, dims["date"]).observe(
+        sizes = {n: self.metrics.get(f"{n}_rows") for n in ("date", "store", "item", "vendor")}
+        measured = FX.measured_lines(self.clean(), dims, dims["date"], known_rows=sizes).observe(
             obs, F.count(F.when(F.col("date").isNull(), 1)).alias("undated"),
             F.count(F.when(F.col("date").isNotNull() & (F.size("reasons") > 0), 1)).alias("rejected"),
             F.count(F.when(F.col("date").isNotNull() & (F.size("reasons") == 0), 1)).alias("loaded"))
@@ -195,8 +218,9 @@ class LoadRun:
         self.write_annotated()
         self.write_dimensions()
         self.write_measured()
-        self.write_facts()
-        self.write_quarantine()
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            for f in [pool.submit(self.write_facts), pool.submit(self.write_quarantine)]:
+                f.result()
         self.commit()
         return self.wh.batch_facts(self.batch)
 

@@ -47,6 +47,7 @@ class Warehouse:
         self.seed = seed
         self.seed_tables = seed_tables
         self._loads: list[int] | None = None
+        self._seed_mark: tuple | None = None
         self._ingests: list[str] | None = None
 
     # ------------------------------------------------------------ paths
@@ -54,6 +55,9 @@ class Warehouse:
         return os.path.join(self.root, *parts)
 
     def _read(self, path: str) -> DataFrame | None:
+        local = path[len("file:"):] if path.startswith("file:") else path
+        if "://" not in path and not os.path.exists(local):
+            return None
         try:
             return self.spark.read.parquet(path)
         except AnalysisException as err:
@@ -117,6 +121,23 @@ class Warehouse:
         seeded = self._seed(f"{name}_dim")
         return seeded if seeded is not None else self._empty(schema)
 
+    def latest_load_time(self) -> dt.datetime | None:
+        """The newest fact load time: from the run records of committed loads
+        (each load stamps its facts with its run time) and the seed facts."""
+        stamps = []
+        if self.seed is not None and self._seed_mark is None:
+            seeded = self._seed("sales_fact")
+            self._seed_mark = (seeded.agg(F.max("processed_timestamp")).collect()[0][0],) if seeded else (None,)
+        if self._seed_mark and self._seed_mark[0] is not None:
+            stamps.append(self._seed_mark[0])
+        loads = self.committed_loads()
+        if loads:
+            runs = self._read(self.path("load_runs"))
+            latest = runs.filter(F.col("batch").isin(loads)).agg(F.max("run_time")).collect()[0][0]
+            if latest is not None:
+                stamps.append(latest)
+        return max(stamps) if stamps else None
+
     def facts(self) -> DataFrame:
         """Seed facts plus the facts of every committed load."""
         parts = []
