@@ -31,8 +31,9 @@ def parse_number(c: Column | str) -> Column:
     come out: values too large for a double are null as well.
     """
     c = _col(c)
-    value = F.when(c.rlike(NUMBER_PATTERN), F.trim(c, F.lit(" \t\n\r\f\u000b")).try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    # The pattern admits no NaN or Infinity text; the cast trims the blanks it allows.
+    value = F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
+    return F.when(F.abs(value) != F.lit(float("inf")), value)
 
 
 def coerce_int(c: Column | str, default: int | None = -1) -> Column:
