@@ -46,6 +46,10 @@ def pending_lines(staged: DataFrame, mark: dt.datetime, until: dt.datetime | Non
     return staged.filter(cond)
 
 
+class RejectedLinesError(RuntimeError):
+    """Raised in strict mode when a batch holds lines that cannot become facts."""
+
+
 @dataclass
 class LoadRun:
     """One batch of a load, its identity fixed before anything is written."""
@@ -55,6 +59,7 @@ class LoadRun:
     run_time: dt.datetime
     mark: dt.datetime
     until: dt.datetime | None = None
+    strict: bool = False
 
     def __post_init__(self) -> None:
         self.metrics: dict[str, int] = {}
@@ -62,7 +67,7 @@ class LoadRun:
     # ------------------------------------------------------------ planning
     @classmethod
     def plan(cls, wh: Warehouse, run_time: dt.datetime | None = None,
-             until: dt.datetime | None = None) -> "LoadRun | None":
+             until: dt.datetime | None = None, strict: bool = False) -> "LoadRun | None":
         """Fix batch id, mark and run time; None when no line is pending.
 
         A load that stopped before committing is resumed with its own batch
@@ -70,7 +75,7 @@ class LoadRun:
         """
         intent = wh.pending_intent()
         if intent is not None:
-            return cls(wh, intent["batch"], intent["run_time"], intent["mark"], intent["until"])
+            return cls(wh, intent["batch"], intent["run_time"], intent["mark"], intent["until"], strict)
         mark = wh.latest_load_time() or EPOCH_MARK
         lines = pending_lines(wh.staged(), mark, until)
         if run_time is None:
@@ -79,7 +84,7 @@ class LoadRun:
                 return None
         elif lines.limit(1).count() == 0:
             return None
-        return cls(wh, wh.next_batch_id(), run_time, mark, until)
+        return cls(wh, wh.next_batch_id(), run_time, mark, until, strict)
 
     def lines(self) -> DataFrame:
         return pending_lines(self.wh.staged(), self.mark, self.until)
@@ -169,6 +174,10 @@ class LoadRun:
             F.count(F.when(F.col("date").isNotNull() & (F.size("reasons") == 0), 1)).alias("loaded"))
         out = self.wh.write(measured, "load_work", f"batch={self.batch}", "measured")
         self.metrics.update(obs.get)
+        if self.strict and self.metrics["rejected"] > 0:
+            raise RejectedLinesError(
+                f"{self.metrics['rejected']} lines of batch {self.batch} cannot load (fan-out or overflow); "
+                f"see {self.wh.path('load_work', f'batch={self.batch}', 'measured')}")
         return out
 
     def measured(self) -> DataFrame:
@@ -230,9 +239,13 @@ def empty_facts(wh: Warehouse) -> DataFrame:
 
 
 def incremental_load(wh: Warehouse, run_time: dt.datetime | None = None,
-                     until: dt.datetime | None = None) -> DataFrame:
-    """Load pending staged lines; returns the batch's facts (empty, writing nothing, if none)."""
-    run = LoadRun.plan(wh, run_time, until)
+                     until: dt.datetime | None = None, strict: bool = False) -> DataFrame:
+    """Load pending staged lines; returns the batch's facts (empty, writing nothing, if none).
+
+    Lines that cannot become facts are quarantined with their reasons, or,
+    with ``strict``, the load stops before writing facts.
+    """
+    run = LoadRun.plan(wh, run_time, until, strict)
     if run is None:
         return empty_facts(wh)
     return run.execute()

@@ -114,3 +114,8 @@ def read_csv_lines(spark: SparkSession, paths: list[str], folder: str) -> DataFr
         line_id = hash_key("path", "__pos", tag="line")
     return with_path.select("path", line_id.alias("line_id"),
                             *[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS])
+
+
+def leading_columns(df: DataFrame, n: int = len(RAW_COLUMNS)) -> DataFrame:
+    """Only the first ``n`` columns of a file read by header (extra trailing columns dropped)."""
+    return df.select(*df.columns[:n])

@@ -110,3 +110,34 @@ def test_schema_check_reports_missing_and_wrong_types(spark, tmp_path):
     rows = {tuple(r) for r in schema_problems(spark, staged, fact).collect()}
     assert rows == {("staged_lines", "date", "missing"), ("sales_fact", "store", "wrong type")}
     assert os.path.isdir(str(tmp_path))
+
+
+def made_up_staging(spark, folder):
+    """Two made-up staged lines; the second carries a price too large for decimal(10,2)."""
+    import datetime as dt
+    from decanter.schemas import RAW_COLUMNS, STAGED_LINES
+    base = dict(zip(RAW_COLUMNS, [
+        "INV-1", "2024-01-15", "10", "Shop", "1 MAIN", "Ames", "50010", None, "85", "STORY", "1", "RUM",
+        "60", "Vendor", "100", "Rum 750", "12", "750", "10.00", "15.00", "2", "30.00", "1.50", "0.40"]))
+    big = dict(base, invoice_line_no="INV-2", itemno="101", state_bottle_cost="100000000.00")
+    stamp = dt.datetime(2024, 1, 31)
+    rows = [(1, *base.values(), "a.csv", stamp), (2, *big.values(), "a.csv", stamp)]
+    spark.createDataFrame(rows, STAGED_LINES).write.parquet(os.path.join(folder, "staged_lines.parquet"))
+    return folder
+
+
+def test_strict_mode_stops_before_facts(spark, tmp_path):
+    from decanter.plans.warehouse import Warehouse
+    seed = made_up_staging(spark, str(tmp_path / "seed"))
+    lenient = Warehouse(spark, str(tmp_path / "lenient"), seed=seed, seed_tables={"staged_lines"})
+    facts = L.incremental_load(lenient)
+    assert [r["invoice_line_no"] for r in facts.collect()] == ["INV-1"]
+    rejects = lenient.quarantine(lenient.committed_loads()[0]).collect()
+    assert [(r["line_id"], list(r["reasons"])) for r in rejects] == [(2, ["overflow"])]
+    strict = Warehouse(spark, str(tmp_path / "strict"), seed=seed, seed_tables={"staged_lines"})
+    try:
+        L.incremental_load(strict, strict=True)
+        raised = False
+    except L.RejectedLinesError:
+        raised = True
+    assert raised and strict.committed_loads() == []
