@@ -11,6 +11,7 @@ from decanter.sources.tables import read_table
 
 
 def dims(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The store, item and vendor dimensions under ``root``, keyed by name."""
     return {name: read_table(spark, root, f"{name}_dim") for name in ("store", "item", "vendor")}
 
 
@@ -31,9 +32,11 @@ def default_run_time(lines: DataFrame, run_time: dt.datetime | None = None) -> d
 
 
 def ts_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal."""
     return F.lit(value).cast("timestamp_ntz")
 
 
 def date_literal(value: dt.datetime | dt.date) -> Column:
+    """A date literal (the date part of a timestamp)."""
     day = value.date() if isinstance(value, dt.datetime) else value
     return F.lit(day).cast("date")

@@ -19,19 +19,23 @@ from decanter.sources.tables import read_table
 
 
 def list_input_files(spark: SparkSession, root: str, prefix: str = FS.INPUT_PREFIX) -> DataFrame:
+    """CSV objects waiting under the input prefix of the bucket listing."""
     return FS.list_csv_files(read_table(spark, root, "landed_files"), prefix)
 
 
 def new_files_to_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Listed CSV files whose base name and path are not yet in the processed-files ledger."""
     csv = FS.list_csv_files(read_table(spark, root, "landed_files"))
     return FS.new_files(csv, read_table(spark, root, "file_ledger"))
 
 
 def ingested_file_names(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ledger names with their first processing time and number of entries."""
     return FS.ledger_names(read_table(spark, root, "file_ledger"))
 
 
 def ledger_rows_for_run(spark: SparkSession, root: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """The ledger rows an ingest run appends for the files it stages."""
     listing = read_table(spark, root, "landed_files")
     csv = FS.list_csv_files(listing)
     new = FS.new_files(csv, read_table(spark, root, "file_ledger"))

@@ -21,6 +21,7 @@ from decanter.sources.tables import read_table
 
 def seeded_warehouse(spark: SparkSession, root: str, purpose: str,
                      seed_tables: set[str] | None = None) -> Warehouse:
+    """A fresh warehouse folder under the checkpoint root, seeded read-only from ``root``."""
     return Warehouse(spark, new_work_dir(spark, purpose), seed=root, seed_tables=seed_tables)
 
 
@@ -65,6 +66,7 @@ def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def high_water_mark(spark: SparkSession, root: str) -> DataFrame:
+    """The processing-time cursor: the latest fact load time, or 1900-01-01."""
     return L.high_water_mark(read_table(spark, root, "sales_fact"))
 
 
