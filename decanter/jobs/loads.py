@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decanter.jobs.common import ts_literal
 from decanter.plans import loads as L
 from decanter.plans.warehouse import Warehouse
 from decanter.session import new_work_dir

@@ -37,9 +37,10 @@ def train(lines: DataFrame, smoothing: float = 1.0) -> PipelineModel:
 def predict(model: PipelineModel, lines: DataFrame) -> DataFrame:
     """Add ``predicted_category`` and ``confidence`` to lines with a description."""
     labels = model.stages[0].labelsArray[0]
+    # Scoring needs the word, hashing and model stages only, not the label indexer.
+    features_and_model = PipelineModel(model.stages[1:])
+    scored = features_and_model.transform(lines.filter(F.col("im_desc").isNotNull()))
     to_text = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
-    scored = model.transform(lines.filter(F.col("im_desc").isNotNull()).withColumn(
-        "category_name", F.lit(labels[0])))
     scored = to_text.transform(scored)
     return scored.withColumn("confidence", F.array_max(vector_to_array("probability")))
 

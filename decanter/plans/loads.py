@@ -22,7 +22,6 @@ from decanter.jobs.common import date_literal, ts_literal
 from decanter.operators import cleaning
 from decanter.operators import dimensions as D
 from decanter.operators import facts as FX
-from decanter.operators.ordering import order_struct
 from decanter.plans.warehouse import EPOCH_MARK, Warehouse
 from decanter.schemas import FACT_COLUMNS
 
