@@ -141,3 +141,19 @@ def test_strict_mode_stops_before_facts(spark, tmp_path):
     except L.RejectedLinesError:
         raised = True
     assert raised and strict.committed_loads() == []
+
+
+def test_replay_matches_windowed_store_history(spark):
+    """Day-by-day committed loads leave the same store dimension as the windowed rebuild."""
+    from decanter.jobs import analysis
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    wh = seeded_warehouse(spark, root, "test-replay", {"staged_lines"})
+    facts = L.replay_runs(wh)
+    days = L.staging_days(wh.staged())
+    assert len(wh.committed_loads()) == len(days)
+    replayed = wh.dimension("store")
+    rebuilt = analysis.rebuild_store_history(spark, root)
+    assert sorted(replayed.collect()) == sorted(rebuilt.collect())
+    stamps = {r[0] for r in facts.select("processed_timestamp").distinct().collect()}
+    assert stamps <= {latest for _, latest in days}
+    assert facts.select("sales_key").distinct().count() == facts.count()
