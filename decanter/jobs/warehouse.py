@@ -221,3 +221,9 @@ def vendor_share_by_county(spark: SparkSession, root: str) -> DataFrame:
     """Each vendor's share of its county's revenue."""
     return R.vendor_share_by_county(_facts(spark, root), read_table(spark, root, "store_dim"),
                                     read_table(spark, root, "vendor_dim"))
+
+
+def county_revenue_as_of_sale(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and bottles per county and quarter, using the store version valid on the sale date."""
+    return Q.county_revenue_as_of_sale(read_table(spark, root, "sales_fact"), read_table(spark, root, "store_dim"),
+                                       read_table(spark, root, "date_dim"))

@@ -195,7 +195,7 @@ def effective_store_ranges(store_dim: DataFrame) -> DataFrame:
     w = Window.partitionBy("store_id").orderBy("start_date", "store_key").rowsBetween(Window.unboundedPreceding, -1)
     ranged = store_dim.withColumns({"__end": end, "__prev_end": F.max(end).over(w)})
     eff_start = F.greatest(F.col("start_date"), F.coalesce(F.col("__prev_end"), F.col("start_date")))
-    return ranged.select("store_id", "store_key", "city", eff_start.alias("eff_start"),
+    return ranged.select("store_id", "store_key", "city", "county", eff_start.alias("eff_start"),
                          F.col("__end").alias("eff_end")).filter(F.col("eff_start") < F.col("eff_end"))
 
 
@@ -210,3 +210,23 @@ def facts_with_store_as_of_sale(facts: DataFrame, store_dim: DataFrame, date_dim
     joined = dated.join(ranges, cond, "left")
     return joined.select("sales_key", "sale_date", F.col("store_key").alias("store_key_at_sale"),
                          F.col("city").alias("city_at_sale"))
+
+
+def county_revenue_as_of_sale(facts: DataFrame, store_dim: DataFrame, date_dim: DataFrame) -> DataFrame:
+    """Revenue and bottles per county and quarter, by the store version valid on each sale date.
+
+    Facts without a known sale date are left out; facts whose store had no
+    valid version that day count under a null county.
+    """
+    dates = broadcast_if_small(date_dim.filter(F.col("date_key").isNotNull()).groupBy("date_key").agg(
+        F.min("date").alias("sale_date")))
+    dated = facts.select("store", "date_key", "revenue", "total_bottles_sold").join(dates, "date_key")
+    ranges = broadcast_if_small(effective_store_ranges(store_dim.filter(F.col("store_id").isNotNull()))
+                                .select("store_id", "county", "eff_start", "eff_end"))
+    cond = ((dated["store"] == ranges["store_id"]) & (ranges["eff_start"] <= dated["sale_date"])
+            & (dated["sale_date"] < ranges["eff_end"]))
+    placed = dated.join(ranges, cond, "left")
+    return placed.groupBy("county", F.year("sale_date").cast("bigint").alias("year"),
+                          F.quarter("sale_date").cast("bigint").alias("quarter")).agg(
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
+        F.sum("total_bottles_sold").cast("bigint").alias("bottles"))
