@@ -74,17 +74,18 @@ def duplicate_summary(lines: DataFrame, columns: list[str] = RAW_COLUMNS,
                       keys: list[str] = BUSINESS_KEY) -> DataFrame:
     """One row: copy_rows, copied_values, key_rows, repeated_keys.
 
-    Two aggregates per grouping and a final sum; nothing is joined back.
+    Sizes of repeated groups under both groupings are tagged, unioned and
+    summed in one final aggregate; nothing is joined back.
     """
-    def summary(group_cols: list[str], rows: str, groups: str) -> DataFrame:
+    def repeated(group_cols: list[str], kind: str) -> DataFrame:
         sizes = lines.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1)
-        return sizes.agg(
-            F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias(rows),
-            F.count(F.lit(1)).cast("bigint").alias(groups),
-        )
-
-    copies = summary(columns, "copy_rows", "copied_values")
-    repeats = summary(keys, "key_rows", "repeated_keys")
-    # Each side is a one-row aggregate; tag both with the same constant and join.
-    tag = F.lit(1).alias("__one")
-    return copies.select(tag, "*").join(repeats.select(tag, "*"), "__one").drop("__one")
+        return sizes.select(F.lit(kind).alias("__kind"), "__n")
+
+    both = repeated(columns, "copy").unionByName(repeated(keys, "key"))
+    is_copy, is_key = F.col("__kind") == "copy", F.col("__kind") == "key"
+    return both.agg(
+        F.coalesce(F.sum(F.when(is_copy, F.col("__n"))), F.lit(0)).cast("bigint").alias("copy_rows"),
+        F.count(F.when(is_copy, 1)).cast("bigint").alias("copied_values"),
+        F.coalesce(F.sum(F.when(is_key, F.col("__n"))), F.lit(0)).cast("bigint").alias("key_rows"),
+        F.count(F.when(is_key, 1)).cast("bigint").alias("repeated_keys"),
+    )
