@@ -25,8 +25,13 @@ def available() -> list[str]:
 
 
 def load(name: str) -> str:
+    """The statement of ``<name>.sql`` with its placeholders expanded."""
+    return expand(_read(name))
+
+
+def expand(text: str) -> str:
+    """Expand ``{clean}`` (the shared cleaning steps) and ``{tokens}`` in a statement."""
     tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
-    text = _read(name)
     if "{clean}" in text:
         text = text.replace("{clean}", _read("_clean_lines"))
     return text.replace("{tokens}", tokens)
