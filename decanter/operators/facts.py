@@ -19,7 +19,7 @@ from decanter.schemas import FACT_COLUMNS, FACT_MONEY_COLUMNS
 
 MARGIN_LIMIT = 999.99
 
-# (dimension, natural key column, surrogate key column, key of a clean line)
+# dimension -> (natural key column, surrogate key column)
 LOOKUPS = {
     "store": ("store_id", "store_key"),
     "item": ("itemno", "item_key"),
@@ -85,7 +85,7 @@ def fact_values() -> dict[str, Column]:
     return values
 
 
-def reject_reasons(dims_resolved: bool = True) -> Column:
+def reject_reasons() -> Column:
     """Sorted, distinct reasons a measured, key-resolved line cannot load."""
     money = fact_values()
     reasons = [
