@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from decanter.plans import loads as L
 from decanter.plans.warehouse import Warehouse
@@ -73,8 +72,6 @@ def pending_staged_rows(spark: SparkSession, root: str, mark: dt.datetime | None
     """Staged lines after the mark (default: the fact table's high-water mark)."""
     staged = read_table(spark, root, "staged_lines")
     if mark is None:
-        mark_df = L.high_water_mark(read_table(spark, root, "sales_fact"))
-        # The mark is one row; join it instead of collecting it.
-        return (staged.join(F.broadcast(mark_df), F.col("processed_timestamp") > F.col("mark"))
-                .select("line_id", "file_name", "processed_timestamp"))
+        # One value; as a literal it becomes a Parquet filter that skips older row groups.
+        mark = L.high_water_mark(read_table(spark, root, "sales_fact")).collect()[0][0]
     return L.pending_lines(staged, mark).select("line_id", "file_name", "processed_timestamp")

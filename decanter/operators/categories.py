@@ -53,6 +53,7 @@ def fill_missing_categories(lines: DataFrame, model: PipelineModel | None = None
     codes = (_labelled(lines).filter(F.col("category").isNotNull())
              .groupBy("category_name", "category").count()
              .groupBy("category_name").agg(F.max_by("category", F.struct("count", "category")).alias("code")))
+    # One row per category name: bounded by the model's labels.
     return predicted.join(F.broadcast(codes), predicted["predicted_category"] == codes["category_name"], "left").select(
         "line_id", "im_desc", F.col("predicted_category").alias("category_name"),
         F.col("code").alias("category"), "confidence")

@@ -97,7 +97,9 @@ def with_group_rank(df: DataFrame, keys: list[str], order: list[str] = STAGING_O
     ranked_cold = cold_rows.withColumn(name, F.row_number().over(by_key))
     placed = with_positions(hot_rows, keys + order, name="__pos")
     starts = placed.groupBy(*keys).agg(F.min("__pos").alias("__start"))
-    ranked_hot = join_null_safe(placed, F.broadcast(starts), keys).withColumn(
+    # One row per hot key: broadcast under the same proven bound as the hot keys.
+    starts = F.broadcast(starts) if row_count_at_most(starts, MAX_HOT_GROUPS) else starts
+    ranked_hot = join_null_safe(placed, starts, keys).withColumn(
         name, (F.col("__pos") - F.col("__start") + 1).cast("int")).drop("__pos", "__start")
     return ranked_cold.unionByName(ranked_hot)
 

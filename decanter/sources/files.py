@@ -50,13 +50,20 @@ def ledger_rows(files: DataFrame, run_time: Column) -> DataFrame:
         *FILE_LEDGER.names)
 
 
-def stage_lines(lines: DataFrame, files: DataFrame, run_time: Column) -> DataFrame:
+# File lists up to this many entries are broadcast to the line scan.
+BROADCAST_MAX_FILES = 1_000_000
+
+
+def stage_lines(lines: DataFrame, files: DataFrame, run_time: Column, file_count: int | None = None) -> DataFrame:
     """Staged rows for the data lines of ``files``: null tokens to null, base name, run time.
 
-    ``lines`` holds ``path``, ``line_id`` and the 24 raw columns.  The join
-    with the (small) file list is a broadcast semi-join.
+    ``lines`` holds ``path``, ``line_id`` and the 24 raw columns.  The file
+    list (one row per file) is broadcast when ``file_count`` proves it small.
     """
-    chosen = lines.join(F.broadcast(files.select("path", "file_name")), "path")
+    names = files.select("path", "file_name")
+    if file_count is not None and file_count <= BROADCAST_MAX_FILES:
+        names = F.broadcast(names)
+    chosen = lines.join(names, "path")
     return chosen.select(
         "line_id", *[null_if_token(c).alias(c) for c in RAW_COLUMNS],
         F.col("file_name"), run_time.cast("timestamp_ntz").alias("processed_timestamp"),
