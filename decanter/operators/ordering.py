@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from decanter.operators.joins import join_null_safe, row_count_at_most
+from decanter.operators.joins import join_null_safe
 from decanter.schemas import STAGING_ORDER
 from decanter.session import checkpoint_root, shuffle_partitions
 
@@ -19,8 +19,14 @@ from decanter.session import checkpoint_root, shuffle_partitions
 # position method instead of a window, so no task holds a whole hot group.
 HOT_GROUP_ROWS = 1_000_000
 
-# At most this many hot groups are handled by broadcast lookups.
-MAX_HOT_GROUPS = 100_000
+# At most this many hot groups (the heaviest) are handled by broadcast lookups;
+# any further large groups take the ordinary path, where adaptive execution
+# splits skewed join partitions.
+MAX_HOT_GROUPS = 10_000
+
+# Share of rows sampled to find hot groups.
+HOT_SAMPLE_FRACTION = 0.01
+HOT_SAMPLE_SEED = 17
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -59,17 +65,24 @@ def group_sizes(df: DataFrame, keys: list[str], name: str = "__n") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def hot_keys(sizes: DataFrame, keys: list[str], size_col: str = "__n",
-             threshold: int = HOT_GROUP_ROWS) -> DataFrame | None:
-    """The keys of groups above ``threshold`` rows, or None when there are none.
+def hot_keys(df: DataFrame, keys: list[str], threshold: int = HOT_GROUP_ROWS) -> DataFrame | None:
+    """Keys whose groups probably exceed ``threshold`` rows, as a small broadcast frame, or None.
 
-    Their number is at most N / threshold; it is checked against
-    :data:`MAX_HOT_GROUPS` before the caller broadcasts it.
+    Candidates come from a sample (so finding them never aggregates every
+    key), scaled up and compared with half the threshold.  Results do not
+    depend on which keys are picked, only the work split does.  At most
+    :data:`MAX_HOT_GROUPS` of the heaviest candidates are kept and built into
+    a local frame, so the set is fixed for the whole plan.
     """
-    hot = sizes.filter(F.col(size_col) > threshold).select(*keys, size_col)
-    if row_count_at_most(hot, 0):
+    sampled = df.select(*keys).sample(fraction=HOT_SAMPLE_FRACTION, seed=HOT_SAMPLE_SEED)
+    scaled = F.count(F.lit(1)) / HOT_SAMPLE_FRACTION
+    candidates = (sampled.groupBy(*keys).agg(scaled.alias("__est"))
+                  .filter(F.col("__est") > threshold / 2)
+                  .orderBy(F.desc("__est")).limit(MAX_HOT_GROUPS).drop("__est").collect())
+    if not candidates:
         return None
-    return F.broadcast(hot) if row_count_at_most(hot, MAX_HOT_GROUPS) else hot
+    schema = df.select(*keys).schema
+    return F.broadcast(df.sparkSession.createDataFrame(candidates, schema))
 
 
 def split_hot(df: DataFrame, keys: list[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -90,15 +103,15 @@ def with_group_rank(df: DataFrame, keys: list[str], order: list[str] = STAGING_O
     many tasks.
     """
     by_key = Window.partitionBy(*keys).orderBy(*order)
-    hot = hot_keys(group_sizes(df, keys), keys, threshold=threshold)
+    hot = hot_keys(df, keys, threshold=threshold)
     if hot is None:
         return df.withColumn(name, F.row_number().over(by_key))
     hot_rows, cold_rows = split_hot(df, keys, hot)
     ranked_cold = cold_rows.withColumn(name, F.row_number().over(by_key))
     placed = with_positions(hot_rows, keys + order, name="__pos")
     starts = placed.groupBy(*keys).agg(F.min("__pos").alias("__start"))
-    # One row per hot key: broadcast under the same proven bound as the hot keys.
-    starts = F.broadcast(starts) if row_count_at_most(starts, MAX_HOT_GROUPS) else starts
+    # One row per hot key, so at most MAX_HOT_GROUPS rows.
+    starts = F.broadcast(starts)
     ranked_hot = join_null_safe(placed, starts, keys).withColumn(
         name, (F.col("__pos") - F.col("__start") + 1).cast("int")).drop("__pos", "__start")
     return ranked_cold.unionByName(ranked_hot)
@@ -108,18 +121,18 @@ def with_group_size(df: DataFrame, keys: list[str], name: str = "group_size",
                     threshold: int = HOT_GROUP_ROWS) -> DataFrame:
     """Add ``name`` = rows in the row's key group.
 
-    Sizes are aggregated map-side; hot groups get their size by a broadcast
-    lookup, the rest by a shuffle join on the key, so no task receives a hot
-    group's rows through a key exchange.
+    Sizes are aggregated map-side.  Rows of hot groups get their size by a
+    broadcast lookup (the sizes of at most MAX_HOT_GROUPS keys), the rest by
+    a shuffle join on the key, so no task receives a hot group's rows through
+    a key exchange.
     """
     sizes = group_sizes(df, keys, name)
-    hot = hot_keys(sizes, keys, name, threshold)
+    hot = hot_keys(df, keys, threshold)
     if hot is None:
         return join_null_safe(df, sizes, keys)
     hot_rows, cold_rows = split_hot(df, keys, hot)
-    cold_sizes = sizes.filter(F.col(name) <= threshold)
-    return join_null_safe(cold_rows, cold_sizes, keys).unionByName(
-        join_null_safe(hot_rows, hot, keys))
+    hot_sizes = F.broadcast(join_null_safe(sizes, hot, keys))
+    return join_null_safe(cold_rows, sizes, keys).unionByName(join_null_safe(hot_rows, hot_sizes, keys))
 
 
 def first_n(df: DataFrame, n: int, order: list[str] = STAGING_ORDER) -> DataFrame:
