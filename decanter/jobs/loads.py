@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from decanter.plans import loads as L
 from decanter.plans.warehouse import Warehouse
@@ -75,3 +76,13 @@ def pending_staged_rows(spark: SparkSession, root: str, mark: dt.datetime | None
         # One value; as a literal it becomes a Parquet filter that skips older row groups.
         mark = L.high_water_mark(read_table(spark, root, "sales_fact")).collect()[0][0]
     return L.pending_lines(staged, mark).select("line_id", "file_name", "processed_timestamp")
+
+
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected lines of one incremental load per reason and source file (a line counts once per reason)."""
+    run = _one_run(spark, root, "quarantine-summary")
+    if run is None:
+        return spark.createDataFrame([], "reason string, file_name string, lines bigint")
+    rejects = run.wh.quarantine(run.batch)
+    return (rejects.select(F.explode("reasons").alias("reason"), "file_name")
+            .groupBy("reason", "file_name").agg(F.count(F.lit(1)).cast("bigint").alias("lines")))

@@ -157,3 +157,11 @@ def test_replay_matches_windowed_store_history(spark):
     stamps = {r[0] for r in facts.select("processed_timestamp").distinct().collect()}
     assert stamps <= {latest for _, latest in days}
     assert facts.select("sales_key").distinct().count() == facts.count()
+
+
+def test_quarantine_summary_matches_run_counters(spark, sf001):
+    summary = {(r["reason"], r["file_name"]): r["lines"] for r in loads.quarantine_summary(spark, sf001).collect()}
+    counts = {r["counter"]: r["value"] for r in loads.load_counts(spark, sf001).collect()}
+    undated = sum(n for (reason, _), n in summary.items() if reason == "undated")
+    assert undated == counts["undated"]
+    assert all(n > 0 for n in summary.values())
