@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decanter.operators import cleaning, dedup, ordering, reports
-from decanter.sources.tables import read_table
+from decanter.sources.tables import read_table, spread_if_few_splits
 
 
 def staged(spark: SparkSession, root: str) -> DataFrame:
-    """The staging table under ``root``."""
-    return read_table(spark, root, "staged_lines")
+    """The staging table under ``root`` (spread over the cluster when it has few splits)."""
+    return spread_if_few_splits(read_table(spark, root, "staged_lines"))
 
 
 def clean(spark: SparkSession, root: str) -> DataFrame:

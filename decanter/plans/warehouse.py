@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decanter.schemas import DATE_DIM, FILE_LEDGER, ITEM_DIM, SALES_FACT, STAGED_LINES, STORE_DIM, VENDOR_DIM
-from decanter.sources.tables import read_table
+from decanter.sources.tables import read_table, spread_if_few_splits
 
 DIMENSIONS = {"date": DATE_DIM, "store": STORE_DIM, "item": ITEM_DIM, "vendor": VENDOR_DIM}
 
@@ -175,7 +175,7 @@ class Warehouse:
         parts = []
         seeded = self._seed("staged_lines")
         if seeded is not None:
-            parts.append(seeded)
+            parts.append(spread_if_few_splits(seeded))
         ingests = self.committed_ingests()
         appended = self._read(self.path("staged_lines"))
         if appended is not None and ingests:

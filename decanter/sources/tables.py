@@ -40,3 +40,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a table exactly as stored (used by schema audits)."""
     return spark.read.parquet(table_path(root, name))
+
+
+def spread_if_few_splits(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster's parallelism.
+
+    A small table stored as one file (one row group) is read by one task,
+    and all work before the first exchange then runs there.  Large inputs
+    already have many splits and are returned untouched, so this never adds
+    an exchange at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
