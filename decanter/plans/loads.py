@@ -24,6 +24,10 @@ from decanter.operators import dimensions as D
 from decanter.operators import facts as FX
 from decanter.plans.warehouse import EPOCH_MARK, Warehouse
 from decanter.schemas import FACT_COLUMNS
+from decanter.sources.tables import spread_if_few_splits
+
+# A batch at least this large is spread over the cluster when its scan has few splits.
+SPREAD_MIN_LINES = 100_000
 
 COUNTERS = [
     "pending", "superseded", "incomplete", "undated", "rejected", "loaded",
@@ -59,6 +63,7 @@ class LoadRun:
     mark: dt.datetime
     until: dt.datetime | None = None
     strict: bool = False
+    pending: int | None = None
 
     def __post_init__(self) -> None:
         self.metrics: dict[str, int] = {}
@@ -77,13 +82,10 @@ class LoadRun:
             return cls(wh, intent["batch"], intent["run_time"], intent["mark"], intent["until"], strict)
         mark = wh.latest_load_time() or EPOCH_MARK
         lines = pending_lines(wh.staged(), mark, until)
-        if run_time is None:
-            run_time = lines.agg(F.max("processed_timestamp")).collect()[0][0]
-            if run_time is None:
-                return None
-        elif lines.limit(1).count() == 0:
+        latest, pending = lines.agg(F.max("processed_timestamp"), F.count(F.lit(1))).collect()[0]
+        if pending == 0:
             return None
-        return cls(wh, wh.next_batch_id(), run_time, mark, until, strict)
+        return cls(wh, wh.next_batch_id(), run_time or latest, mark, until, strict, pending)
 
     def lines(self) -> DataFrame:
         return pending_lines(self.wh.staged(), self.mark, self.until)
@@ -104,7 +106,10 @@ class LoadRun:
 
     def write_annotated(self) -> DataFrame:
         obs = Observation()
-        annotated = cleaning.annotate_lines(self.lines()).observe(
+        lines = self.lines()
+        if self.pending is not None and self.pending >= SPREAD_MIN_LINES:
+            lines = spread_if_few_splits(lines)
+        annotated = cleaning.annotate_lines(lines).observe(
             obs, F.count(F.lit(1)).alias("pending"),
             F.count(F.when(F.col("superseded"), 1)).alias("superseded"),
             F.count(F.when(~F.col("superseded") & F.col("incomplete"), 1)).alias("incomplete"))
