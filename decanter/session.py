@@ -85,5 +85,8 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
                 if f.endswith(".py"):
                     full = os.path.join(folder, f)
                     zf.write(full, os.path.join(name, os.path.relpath(full, package_dir)))
-    spark.sparkContext.addPyFile(archive)
+    try:
+        spark.sparkContext.addPyFile(archive)
+    except Exception:  # a Spark Connect session has no SparkContext
+        spark.addArtifacts(archive, pyfile=True)
     _SHIPPED.add(package_dir)
