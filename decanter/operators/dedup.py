@@ -46,8 +46,8 @@ def first_row_per_key(lines: DataFrame, keys: list[str] = BUSINESS_KEY,
 
 def key_duplicates(lines: DataFrame, keys: list[str] = BUSINESS_KEY) -> DataFrame:
     """Every line whose key occurs more than once, with ``occurrences``."""
-    sized = with_group_size(lines.select("line_id", *keys), keys, "occurrences")
-    return sized.filter(F.col("occurrences") > 1).select("line_id", *keys, "occurrences")
+    sized = with_group_size(lines.select("line_id", *keys), keys, "occurrences", min_size=2)
+    return sized.select("line_id", *keys, "occurrences")
 
 
 def later_occurrences(lines: DataFrame, keys: list[str] = BUSINESS_KEY,
@@ -61,8 +61,8 @@ def later_occurrences(lines: DataFrame, keys: list[str] = BUSINESS_KEY,
 
 def exact_duplicates(lines: DataFrame, columns: list[str] = RAW_COLUMNS) -> DataFrame:
     """Lines whose values in ``columns`` equal another line's (null equals null), with ``copies``."""
-    sized = with_group_size(lines.select("line_id", *columns), columns, "copies")
-    return sized.filter(F.col("copies") > 1).select("line_id", "copies")
+    sized = with_group_size(lines.select("line_id", *columns), columns, "copies", min_size=2)
+    return sized.select("line_id", "copies")
 
 
 def distinct_rows(lines: DataFrame, columns: list[str] = RAW_COLUMNS) -> DataFrame:

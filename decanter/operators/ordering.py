@@ -118,15 +118,16 @@ def with_group_rank(df: DataFrame, keys: list[str], order: list[str] = STAGING_O
 
 
 def with_group_size(df: DataFrame, keys: list[str], name: str = "group_size",
-                    threshold: int = HOT_GROUP_ROWS) -> DataFrame:
-    """Add ``name`` = rows in the row's key group.
-
-    Sizes are aggregated map-side.  Rows of hot groups get their size by a
-    broadcast lookup (the sizes of at most MAX_HOT_GROUPS keys), the rest by
-    a shuffle join on the key, so no task receives a hot group's rows through
-    a key exchange.
+                    threshold: int = HOT_GROUP_ROWS, min_size: int = 1) -> DataFrame:
+    """Add ``name`` = rows in the row's key group, keeping groups of at least ``min_size`` rows.
+
+    Sizes are aggregated map-side and filtered before they are joined back,
+    so with ``min_size=2`` only repeated groups reach the join.  Rows of hot
+    groups get their size by a broadcast lookup (the sizes of at most
+    MAX_HOT_GROUPS keys), the rest by a join on the key, so no task receives
+    a hot group's rows through a key exchange.
     """
-    sizes = group_sizes(df, keys, name)
+    sizes = group_sizes(df, keys, name).filter(F.col(name) >= min_size)
     hot = hot_keys(df, keys, threshold)
     if hot is None:
         return join_null_safe(df, sizes, keys)
