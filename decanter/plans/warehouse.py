@@ -47,6 +47,7 @@ class Warehouse:
         self.seed = seed
         self.seed_tables = seed_tables
         self._loads: list[int] | None = None
+        self._intents: list[dict] | None = None
         self._seed_mark: tuple | None = None
         self._ingests: list[str] | None = None
 
@@ -87,19 +88,21 @@ class Warehouse:
                 {r[0] for r in runs.select("batch").distinct().collect()})
         return self._loads
 
+    def intents(self) -> list[dict]:
+        """All load intents (batch, run_time, mark, until); read once, refreshed after each write."""
+        if self._intents is None:
+            intents = self._read(self.path("load_intents"))
+            self._intents = [] if intents is None else [r.asDict() for r in intents.collect()]
+        return self._intents
+
     def pending_intent(self) -> dict | None:
         """The latest load intent that has no run record (a load that stopped), if any."""
-        intents = self._read(self.path("load_intents"))
-        if intents is None:
-            return None
         done = set(self.committed_loads())
-        rows = [r.asDict() for r in intents.collect() if r["batch"] not in done]
+        rows = [r for r in self.intents() if r["batch"] not in done]
         return max(rows, key=lambda r: r["batch"]) if rows else None
 
     def next_batch_id(self) -> int:
-        intents = self._read(self.path("load_intents"))
-        ids = [r[0] for r in intents.select("batch").collect()] if intents is not None else []
-        return max(ids, default=0) + 1
+        return max((r["batch"] for r in self.intents()), default=0) + 1
 
     def committed_ingests(self) -> list[str]:
         """Ingest ids with ledger rows (looked up once, refreshed after each ledger write)."""
@@ -205,6 +208,8 @@ class Warehouse:
         df.write.mode("overwrite").parquet(target)
         if parts[0] == "load_runs":
             self._loads = None
+        if parts[0] == "load_intents":
+            self._intents = None
         if parts[0] == "file_ledger":
             self._ingests = None
         return self.spark.read.parquet(target)
