@@ -4,8 +4,8 @@
 
 JOB is the name of a function in ``decanter.jobs`` (for example
 ``quarterly_profit_report``), ROOT the folder holding the tables.  With
-``--out`` the result is written there as Parquet; otherwise the first rows
-are printed.
+``--out`` the result is written there as Parquet (the folder must not exist
+yet); otherwise the first rows are printed.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     ship_package(spark)
     result = find_job(args.job)(spark, args.root)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
     return 0

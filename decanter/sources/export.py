@@ -9,12 +9,12 @@ EXPORT_COLUMNS = ["line_id", *RAW_COLUMNS, "file_name"]
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
-    """Headered CSV; fields holding commas, quotes or line breaks are quoted, quotes doubled.
+    """Headered CSV into a new folder; fields holding commas, quotes or line breaks are quoted.
 
     Nulls are written as empty fields and empty text as a quoted empty field,
     so the two stay apart when read back.
     """
-    (df.write.mode("overwrite").option("header", True).option("escape", '"').option("quote", '"')
+    (df.write.mode("errorifexists").option("header", True).option("escape", '"').option("quote", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", None).option("emptyValue", '""').csv(folder))
 
@@ -52,6 +52,6 @@ def cluster_facts(facts: DataFrame, folder: str, keys: list[str] = FACT_CLUSTER_
     """
     n = partitions or int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid_out = facts.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    laid_out.write.mode("overwrite").parquet(folder)
+    laid_out.write.mode("errorifexists").parquet(folder)
     return facts.sparkSession.read.parquet(folder)
 
