@@ -62,7 +62,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-_SHIPPED: set[str] = set()
+_SHIPPED: set[tuple[str, str]] = set()
 
 
 def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
@@ -70,12 +70,13 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
 
     Needed when the package is not installed on the executors, e.g. when it
     is run from a source checkout.  Defaults to the decanter package itself;
-    each package is shipped once per process.
+    each package is shipped once per application.
     """
     import zipfile
 
     package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
-    if package_dir in _SHIPPED:
+    shipped = (spark.conf.get("spark.app.id", ""), package_dir)
+    if shipped in _SHIPPED:
         return
     name = os.path.basename(package_dir)
     archive = os.path.join(tempfile.mkdtemp(prefix="decanter-code-"), f"{name}.zip")
@@ -89,4 +90,4 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
         spark.sparkContext.addPyFile(archive)
     except Exception:  # a Spark Connect session has no SparkContext
         spark.addArtifacts(archive, pyfile=True)
-    _SHIPPED.add(package_dir)
+    _SHIPPED.add(shipped)
