@@ -7,10 +7,10 @@ then compared exactly.  The number of segments depends on the set's size band.
 
 Which segments a document offers follows their cost.  Cheapest are non-empty
 segments of rare shingles.  Where those are too few to guarantee a meeting, it
-adds segments with frequent shingles, then every segment with one shingle left
-out (which finds segments that differ by one), and last the empty segments.
-Of two similar documents, the one that needed fewer steps guarantees the
-meeting, because each step repeats nothing less than the steps before it.
+adds the first of them with one shingle left out (which finds segments that
+differ by one), then the same with frequent shingles included, and last the
+empty segments.  Every step adds to the ones before it, so of two similar
+documents the one that stopped earlier guarantees the meeting.
 
 Equal sets count as one node.  In a segment shared by many nodes, members are
 compared with a few heads, and further ones only across components that are
@@ -39,7 +39,10 @@ SPARE_SEGMENTS = 1.12
 # frequent.  The choice moves work, never results.
 SAMPLE_DOCS = 20_000
 FREQUENT_DOCS = 8
-HEADS = 16
+# Members of a key that all its others are compared with, and how their number
+# grows from round to round.
+FIRST_HEADS = 32
+HEADS_GROWTH = 8
 
 
 def shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -67,13 +70,13 @@ def band_limits(size: int) -> list[tuple[int, int]]:
     return found
 
 
-def _segment_keys(tokens: np.ndarray, segment: np.ndarray, count: int, salt: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+def _segment_keys(tokens: np.ndarray, segment: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Key and token count of every segment; a key is a hash of the segment's set."""
     order = np.argsort(segment, kind="stable")
     sizes = np.bincount(segment, minlength=count)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(tokens[order], dtype=np.uint64)])
     ends = np.cumsum(sizes)
-    return sums[ends] - sums[ends - sizes] + np.arange(count, dtype=np.uint64) * salt, sizes
+    return sums[ends] - sums[ends - sizes] + np.arange(count, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93), sizes
 
 
 def signatures(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
@@ -86,20 +89,22 @@ def signatures(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
         needed = smaller // 4 + 1  # one more than two similar sets can differ in
         count = int(np.ceil(needed * SPARE_SEGMENTS))
         segment = (mixed % np.uint64(count)).astype(np.int64)
-        salt = np.uint64(0xD6E8FEB86659FD93)
         seeds = mix(np.array([2 * band + 1, 2 * band + 2], dtype=np.uint64))
-        sums, sizes = _segment_keys(mixed[rare], segment[rare], count, salt)
-        keys.append(mix(sums[sizes > 0] ^ seeds[0]))
-        if (sizes > 0).sum() >= needed:
-            continue
-        sums, sizes = _segment_keys(mixed, segment, count, salt)
-        keys.append(mix(sums[sizes > 0] ^ seeds[1]))
-        if (sizes > 0).sum() >= needed:
-            continue
-        several = sizes[segment] > 1
-        keys.append(mix((sums[segment[several]] - mixed[several]) ^ seeds[1]))
-        if 2 * (sizes > 1).sum() + (sizes == 1).sum() < needed:
-            keys.append(mix(sums[sizes == 0] ^ seeds[1]))
+        for seed, part in zip(seeds, (rare, slice(None))):
+            own, place = mixed[part], segment[part]
+            sums, sizes = _segment_keys(own, place, count)
+            keys.append(mix(sums[sizes > 0] ^ seed))
+            missing = needed - (sizes > 0).sum()
+            if missing <= 0:
+                break
+            # A segment that also finds differences of one counts twice; the first few make up for what is missing.
+            double = np.flatnonzero(sizes > 1)[:missing]
+            left_out = np.isin(place, double)
+            keys.append(mix((sums[place[left_out]] - own[left_out]) ^ seed))
+            if len(double) == missing:
+                break
+        else:
+            keys.append(mix(sums[sizes == 0] ^ seed))
     return np.concatenate(keys)
 
 
@@ -142,17 +147,12 @@ def _frequent_shingles(texts: DataFrame) -> np.ndarray:
     return np.sort(counts.toPandas()["token"].to_numpy(np.int64).view(np.uint64))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, signed: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (``a, b``) of nodes whose sets are similar enough."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    samples = (signed.join(broadcast_if_small(nodes), "node", "left_semi")
-               .groupBy("node").agg(F.min("doc").alias("doc")))
-    sets = (texts.join(broadcast_if_small(samples), "doc").dropDuplicates(["doc"]).select("node", "text")
-            .mapInArrow(_tokens, "node long, tokens array<long>"))
     a, b = (sets.select(F.col("node").alias(c), F.col("tokens").alias(f"tokens_{c}")) for c in "ab")
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
     return pairs.join(a, "a").join(b, "b").where(
-        100 * common >= 80 * (F.size("tokens_a") + F.size("tokens_b") - common)).select("a", "b")
+        100 * common >= 80 * (F.size("tokens_a") + F.size("tokens_b") - common)).select("a", "b").checkpoint()
 
 
 def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -185,24 +185,31 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id")
     offers.select("key", "node", first.alias("head")).where("head <> node").distinct().write.parquet(f"{folder}/met")
     met = spark.read.parquet(f"{folder}/met")
 
-    pairs = met.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct().checkpoint()
-    links = _verified(pairs, texts, signed).checkpoint()
+    # The sets of all nodes that met another, each from one of its documents.
+    nodes = met.select(F.explode(F.array("head", "node")).alias("node")).distinct()
+    samples = (signed.select("node", "doc").join(broadcast_if_small(nodes), "node", "left_semi")
+               .groupBy("node").agg(F.min("doc").alias("doc")))
+    (texts.join(broadcast_if_small(samples), "doc").dropDuplicates(["doc"]).select("node", "text")
+     .mapInArrow(_tokens, "node long, tokens array<long>").write.parquet(f"{folder}/sets"))
+    sets = spark.read.parquet(f"{folder}/sets")
+
+    links = _verified(met.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), sets)
     components = connected_components(links)
-    waiting = met.select("key", "node")
+    waiting, heads = met.select("key", "node"), FIRST_HEADS
     while True:
-        # Members of a key that is still spread over several components, its heads left out.
+        # Keys whose members, but for the heads they were compared with, are still spread over several components.
         placed = waiting.join(components, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
         mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
         placed = placed.join(mixed.select("key"), "key", "left_semi").withColumn("rank", F.row_number().over(run)).checkpoint()
         if placed.isEmpty():
             break
-        heads = placed.where(F.col("rank") <= HEADS).select("key", F.col("node").alias("a"), F.col("component").alias("other"))
-        pairs = placed.join(heads, "key").where("a < node and component <> other").select("a", F.col("node").alias("b")).distinct().checkpoint()
-        found = _verified(pairs, texts, signed).checkpoint()
+        ahead = placed.where(F.col("rank") <= heads).select("key", F.col("node").alias("a"), F.col("component").alias("other"))
+        pairs = placed.join(ahead, "key").where("a < node and component <> other").select("a", F.col("node").alias("b")).distinct()
+        found = _verified(pairs, sets)
         if not found.isEmpty():
-            links = links.unionByName(found).checkpoint()
+            links = links.unionByName(found)
             components = connected_components(links)
-        waiting = placed.where(F.col("rank") > HEADS).select("key", "node")
+        waiting, heads = placed.where(F.col("rank") > heads).select("key", "node"), heads * HEADS_GROWTH
 
     grouped = signed.select("doc_id", "doc", "node", "n_shingles").join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
