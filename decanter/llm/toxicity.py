@@ -161,7 +161,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
         maybe = _lookup(model.grams)
         for texts in batches:
             sums = [model.weights[f].sum() + model.intercept for f in _found([t or "" for t in texts], model.grams, maybe)]
-            yield pd.Series(1 / (1 + np.exp(-np.clip(np.array(sums, dtype=float), -500, 500))))
+            with np.errstate(over="ignore"):  # an infinite exponential is a score of 0
+                yield pd.Series(1 / (1 + np.exp(-np.array(sums, dtype=float))))
 
     plain = docs.drop("score", "predicted")
     return plain.withColumn("score", score(F.col(text))).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
