@@ -13,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     to their ends and joins the groups found into single nodes, which at least
     halves what is left.  No pass gathers a node's links in one place.
     """
-    edges = links.where("a <> b").select("a", "b").distinct().checkpoint()
+    edges = links.where("a <> b").select("a", "b")
     result = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -21,7 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             "node", F.least("node", "to").alias("to")).checkpoint()
         while True:
             ahead = pointers.select(F.col("node").alias("to"), F.col("to").alias("next"))
-            jumped = pointers.join(ahead, "to").select("node", F.col("next").alias("to"), (F.col("next") != F.col("to")).alias("moved")).checkpoint()
+            further = ahead.select(F.col("to").alias("next"), F.col("next").alias("last"))
+            jumped = pointers.join(ahead, "to").join(further, "next").select(
+                "node", F.col("last").alias("to"), (F.col("last") != F.col("to")).alias("moved")).checkpoint()
             pointers = jumped.select("node", "to")
             if jumped.where("moved").isEmpty():
                 break

@@ -14,7 +14,8 @@ documents the one that stopped earlier guarantees the meeting.
 
 Equal sets count as one node.  In a segment shared by many nodes, members are
 compared with a few heads, and further ones only across components that are
-still apart, so no group is expanded into all its pairs.
+still apart, so no group is expanded into all its pairs.  There, small sketches
+rule out sets that differ too much before the sets themselves are read.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from decanter.llm.components import connected_components
@@ -39,10 +40,11 @@ SPARE_SEGMENTS = 1.12
 # frequent.  The choice moves work, never results.
 SAMPLE_DOCS = 20_000
 FREQUENT_DOCS = 8
-# Members of a key that all its others are compared with, and how their number
-# grows from round to round.
-FIRST_HEADS = 32
-HEADS_GROWTH = 8
+# Small enough that the comparison compiles to one fast method.
+SKETCH_BITS = 512
+# Members of a key that all its others are compared with before the components
+# are drawn up again; after that, all that are still apart are compared.
+HEADS = 32
 
 
 def shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -128,11 +130,23 @@ def _signed(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator
                 names=["doc_id", "doc", "node", "n_shingles", "keys"])
 
 
+def parity_sketch(tokens: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the set's hashes falls into each of SKETCH_BITS places.
+
+    Every shingle in only one of two sets flips one place, so sketches never
+    differ in more places than their sets do in shingles.
+    """
+    odd = np.bincount((tokens >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-            sets = [s.view(np.int64) for s in _sets(part)]
-            yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(sets, pa.list_(pa.int64()))], names=["node", "tokens"])
+            sets = list(_sets(part))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("node"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                 pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64()))], names=["node", "tokens", "sketch"])
 
 
 def _frequent_shingles(texts: DataFrame) -> np.ndarray:
@@ -142,11 +156,18 @@ def _frequent_shingles(texts: DataFrame) -> np.ndarray:
         return np.empty(0, np.uint64)
     share = min(1.0, SAMPLE_DOCS / rows)
     sample = texts.where(F.pmod(F.col("doc"), F.lit(1 << 20)) < int(share * (1 << 20))).select(F.col("doc").alias("node"), "text")
-    counts = (sample.mapInArrow(_tokens, "node long, tokens array<long>").select(F.explode("tokens").alias("token"))
+    counts = (sample.mapInArrow(_tokens, "node long, tokens array<long>, sketch array<long>").select(F.explode("tokens").alias("token"))
               .groupBy("token").count().where(F.col("count") >= FREQUENT_DOCS).select("token"))
     return np.sort(counts.toPandas()["token"].to_numpy(np.int64).view(np.uint64))
 
 
+def _may_be_similar(a: str, b: str) -> Column:
+    """False only for sets (structs of ``size, sketch``) that differ in more shingles than similar sets can."""
+    apart = sum((F.bit_count(F.get(f"{a}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{b}.sketch", F.lit(i))))
+                 for i in range(SKETCH_BITS // 64)), F.lit(0))
+    return 9 * apart <= F.col(f"{a}.size") + F.col(f"{b}.size")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (``a, b``) of nodes whose sets are similar enough."""
     a, b = (sets.select(F.col("node").alias(c), F.col("tokens").alias(f"tokens_{c}")) for c in "ab")
@@ -190,12 +211,13 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id")
     samples = (signed.select("node", "doc").join(broadcast_if_small(nodes), "node", "left_semi")
                .groupBy("node").agg(F.min("doc").alias("doc")))
     (texts.join(broadcast_if_small(samples), "doc").dropDuplicates(["doc"]).select("node", "text")
-     .mapInArrow(_tokens, "node long, tokens array<long>").write.parquet(f"{folder}/sets"))
+     .mapInArrow(_tokens, "node long, tokens array<long>, sketch array<long>").write.parquet(f"{folder}/sets"))
     sets = spark.read.parquet(f"{folder}/sets")
+    outlines = sets.select("node", F.struct(F.size("tokens").alias("size"), "sketch").alias("outline"))
 
     links = _verified(met.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), sets)
     components = connected_components(links)
-    waiting, heads = met.select("key", "node"), FIRST_HEADS
+    waiting, heads = met.select("key", "node"), HEADS
     while True:
         # Keys whose members, but for the heads they were compared with, are still spread over several components.
         placed = waiting.join(components, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
@@ -203,13 +225,16 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id")
         placed = placed.join(mixed.select("key"), "key", "left_semi").withColumn("rank", F.row_number().over(run)).checkpoint()
         if placed.isEmpty():
             break
-        ahead = placed.where(F.col("rank") <= heads).select("key", F.col("node").alias("a"), F.col("component").alias("other"))
-        pairs = placed.join(ahead, "key").where("a < node and component <> other").select("a", F.col("node").alias("b")).distinct()
+        drawn = placed.join(outlines, "node")
+        ahead = drawn.where(F.col("rank") <= heads).select(
+            "key", F.col("node").alias("a"), F.col("component").alias("other"), F.col("outline").alias("head"))
+        apart = F.expr("a < node and component <> other") & _may_be_similar("head", "outline")
+        pairs = drawn.join(ahead, "key").where(apart).select("a", F.col("node").alias("b")).distinct()
         found = _verified(pairs, sets)
         if not found.isEmpty():
             links = links.unionByName(found)
             components = connected_components(links)
-        waiting, heads = placed.where(F.col("rank") > heads).select("key", "node"), heads * HEADS_GROWTH
+        waiting, heads = placed.where(F.col("rank") > heads).select("key", "node"), placed.count()
 
     grouped = signed.select("doc_id", "doc", "node", "n_shingles").join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
