@@ -27,7 +27,7 @@ def null_if_token(c: Column | str) -> Column:
 def looks_integer(c: Column | str) -> Column:
     """Non-null and all ASCII digits once every '-' is removed; never null."""
     c = _col(c)
-    return F.coalesce(F.regexp_replace(c, "-", "").rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(F.regexp_replace(c, "-", "").rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def looks_decimal(c: Column | str) -> Column:
@@ -35,4 +35,4 @@ def looks_decimal(c: Column | str) -> Column:
     c = _col(c)
     no_point = F.regexp_replace(c, r"^([^.]*)\.", "$1")
     no_sign = F.regexp_replace(no_point, "^([^-]*)-", "$1")
-    return F.coalesce(no_sign.rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(no_sign.rlike(r"^[0-9]+\z"), F.lit(False))
