@@ -99,7 +99,8 @@ def price_overflow_items(clean: DataFrame) -> DataFrame:
         F.struct(F.lit("state_bottle_retail").alias("column_name"), F.col("state_bottle_retail").alias("value")),
     )).alias("p")).select("itemno", "p.column_name", "p.value")
     cents = to_decimal_exact("value", 38, 2)
-    return rows.filter(F.col("value").isNotNull() & (F.abs(cents) > F.lit(MONEY_LIMIT)))
+    # A value beyond even the wide decimal converts to null and is an overflow too.
+    return rows.filter(F.col("value").isNotNull() & F.coalesce(F.abs(cents) > F.lit(MONEY_LIMIT), F.lit(True)))
 
 
 def incoming_vendors(clean: DataFrame) -> DataFrame:
