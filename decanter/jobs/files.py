@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from decanter.jobs.common import ts_literal
 from decanter.jobs.loads import seeded_warehouse
@@ -30,8 +29,8 @@ def new_files_to_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingested_file_names(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct ledger names with their first processing time and number of entries."""
-    return FS.ledger_names(read_table(spark, root, "file_ledger"))
+    """Distinct ledger names with their first processing time and number of entries; none without a ledger."""
+    return FS.ledger_names(seeded_warehouse(spark, root, "ledger").ledger())
 
 
 def ledger_rows_for_run(spark: SparkSession, root: str, run_time: dt.datetime | None = None) -> DataFrame:
@@ -50,7 +49,7 @@ def ingest_new_files(spark: SparkSession, root: str, run_time: dt.datetime | Non
     wh = seeded_warehouse(spark, root, "ingest")
     landed = read_table(spark, root, "landed_lines")
     return I.ingest(wh, read_table(spark, root, "landed_files"),
-                    lambda paths: landed.filter(F.col("path").isin(paths)), run_time)
+                    lambda paths: landed, run_time)
 
 
 def export_staged_csv(spark: SparkSession, root: str) -> DataFrame:

@@ -72,10 +72,14 @@ class LoadRun:
     @classmethod
     def plan(cls, wh: Warehouse, run_time: dt.datetime | None = None,
              until: dt.datetime | None = None, strict: bool = False) -> "LoadRun | None":
-        """Fix batch id, mark and run time; None when no line is pending.
+        """Fix batch id, mark, newest line taken and run time; None when no line is pending.
+
+        The run time is never earlier than a line of the batch, because the
+        next load goes on from it.
 
         A load that stopped before committing is resumed with its own batch
-        id, mark and run time, so the retry rewrites the same folders.
+        id, bounds and run time, so the retry rewrites the same folders and
+        leaves lines staged since then to the next load.
         """
         intent = wh.pending_intent()
         if intent is not None:
@@ -85,7 +89,7 @@ class LoadRun:
         latest, pending = lines.agg(F.max("processed_timestamp"), F.count(F.lit(1))).collect()[0]
         if pending == 0:
             return None
-        return cls(wh, wh.next_batch_id(), run_time or latest, mark, until, strict, pending)
+        return cls(wh, wh.next_batch_id(), max(run_time or latest, latest), mark, latest, strict, pending)
 
     def lines(self) -> DataFrame:
         return pending_lines(self.wh.staged(), self.mark, self.until)
@@ -255,6 +259,13 @@ def incremental_load(wh: Warehouse, run_time: dt.datetime | None = None,
     return run.execute()
 
 
+def has_unloaded_files(wh: Warehouse) -> bool:
+    """Whether a load stopped, or files were staged and no load has taken them."""
+    if wh.pending_intent() is not None:
+        return True
+    return not pending_lines(wh.ingested(), wh.latest_load_time() or EPOCH_MARK).isEmpty()
+
+
 def resume_load(wh: Warehouse) -> DataFrame:
     """Finish a load that stopped between writes (or run a new one if none stopped).
 

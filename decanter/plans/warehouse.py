@@ -56,9 +56,6 @@ class Warehouse:
         return os.path.join(self.root, *parts)
 
     def _read(self, path: str) -> DataFrame | None:
-        local = path[len("file:"):] if path.startswith("file:") else path
-        if "://" not in path and not os.path.exists(local):
-            return None
         try:
             return self.spark.read.parquet(path)
         except AnalysisException as err:

@@ -7,13 +7,15 @@ base name or its path is in the ledger; content is not compared.
 
 from __future__ import annotations
 
+import csv
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from decanter.functions import hash_key, null_if_token
-from decanter.schemas import FILE_LEDGER, RAW_COLUMNS, STAGED_LINES
+from decanter.schemas import FILE_LEDGER, RAW_COLUMNS, REQUIRED_COLUMNS, STAGED_LINES
 
 INPUT_PREFIX = "input/"
 
@@ -81,15 +83,46 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def relative_listing(files: DataFrame, folder: str) -> DataFrame:
     """Normalize a binaryFile-style listing to (path, file_name, size_bytes, landed_at)."""
-    parent = folder.rstrip("/").rsplit("/", 1)[0] + "/"
-    rel = F.regexp_replace(F.regexp_replace("path", "^file:", ""), "^" + _regex_escape(parent), "")
     return files.select(
-        rel.alias("path"), base_name("path").alias("file_name"),
+        _relative(F.col("path"), folder).alias("path"), base_name("path").alias("file_name"),
         F.col("length").alias("size_bytes"), F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"))
 
 
-def _regex_escape(text: str) -> str:
-    return re.escape(text)
+def _relative(path: Column, folder: str) -> Column:
+    """``path`` from ``folder``'s own name on."""
+    parent = re.sub("^file:/+", "/", folder.rstrip("/")).rsplit("/", 1)[0] + "/"
+    return F.regexp_replace(F.regexp_replace(path, "^file:/+", "/"), "^" + re.escape(parent), "")
+
+
+def _source_path() -> Column:
+    """The file a row was read from, as the listing writes it: not percent-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
+def _exact(path: str) -> str:
+    """``path`` with the characters escaped that file patterns give a meaning to."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+class MissingColumnsError(ValueError):
+    """Raised when an input file lacks columns that every sales line needs."""
+
+
+def _by_header(spark: SparkSession, paths: list[str], folder: str) -> dict[str, list[str]]:
+    """Header line -> its files; files without any text are left out."""
+    key = REQUIRED_COLUMNS[0]
+    header = F.struct(F.monotonically_increasing_id().alias("at"), "value")
+    found = (spark.read.text([_exact(p) for p in paths]).where("value <> ''")
+             .select(_relative(_source_path(), folder).alias("path"),
+                     F.when(F.col("value").contains(key), header).alias("header"))
+             .groupBy("path").agg(F.min("header").alias("header")))
+    parent = folder.rstrip("/").rsplit("/", 1)[0]
+    groups: dict[str, list[str]] = {}
+    for path, value in found.select("path", "header.value").collect():  # one short line per new file
+        if value is None:
+            raise MissingColumnsError(f"{path} has no column {key}")
+        groups.setdefault(value, []).append(f"{parent}/{path}")
+    return groups
 
 
 def read_csv_lines(spark: SparkSession, paths: list[str], folder: str) -> DataFrame:
@@ -98,29 +131,32 @@ def read_csv_lines(spark: SparkSession, paths: list[str], folder: str) -> DataFr
     Returns ``path`` (relative like the listing), ``line_id`` and the 24 raw
     columns.  A file that carries a ``line_id`` column (as exported staging
     files do) keeps it; otherwise the id is a stable hash of the path and the
-    line's position in its file.  ``multiLine`` honours quoted line breaks,
-    which keeps each file in one task, so positions follow file order.
+    line's position in its file, whatever else is read with it.  ``multiLine``
+    honours quoted line breaks, which keeps each file in one task.  Optional
+    columns may be absent and are null then; without one that every line needs,
+    :class:`MissingColumnsError` is raised.
     """
-    if not paths:
-        cols = ", ".join(f"{c} string" for c in RAW_COLUMNS)
-        return spark.createDataFrame([], f"path string, line_id bigint, {cols}")
-    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("enforceSchema", False).option("mode", "PERMISSIVE")
-           .csv(paths))
-    for c in RAW_COLUMNS:
-        if c not in raw.columns:
-            raw = raw.withColumn(c, F.lit(None).cast("string"))
-    parent = folder.rstrip("/").rsplit("/", 1)[0] + "/"
-    rel = F.regexp_replace(F.regexp_replace(F.col("_metadata.file_path"), "^file:", ""),
-                           "^" + _regex_escape(parent), "")
-    with_path = raw.withColumns({"path": rel, "__pos": F.monotonically_increasing_id()})
-    if "line_id" in raw.columns:
-        line_id = F.col("line_id").cast("bigint")
-    else:
-        line_id = hash_key("path", "__pos", tag="line")
-    return with_path.select("path", line_id.alias("line_id"),
-                            *[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS])
+    cols = ", ".join(f"{c} string" for c in RAW_COLUMNS)
+    out = spark.createDataFrame([], f"path string, line_id bigint, {cols}")
+    for header, group in _by_header(spark, paths, folder).items() if paths else []:
+        names = [name or f"_c{i}" for i, name in enumerate(next(csv.reader([header.lstrip("\ufeff")])))]
+        raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+               .option("mode", "PERMISSIVE").schema(StructType([StructField(n, StringType()) for n in names]))
+               .csv([_exact(p) for p in group]))
+        missing = [c for c in REQUIRED_COLUMNS if c not in raw.columns]
+        if missing:
+            raise MissingColumnsError(f"{group[0]} has no column {', '.join(missing)}")
+        lines = raw.withColumns({
+            "path": _relative(_source_path(), folder), "__at": F.monotonically_increasing_id(),
+            **{c: F.lit(None).cast("string") for c in RAW_COLUMNS if c not in raw.columns}})
+        if "line_id" in raw.columns:
+            line_id = F.col("line_id").cast("bigint")
+        else:
+            lines = lines.withColumn("__row", F.row_number().over(Window.partitionBy("path").orderBy("__at")))
+            line_id = hash_key("path", "__row", tag="line")
+        out = out.unionByName(lines.select("path", line_id.alias("line_id"), *RAW_COLUMNS))
+    return out
 
 
 def leading_columns(df: DataFrame, n: int = len(RAW_COLUMNS)) -> DataFrame:
