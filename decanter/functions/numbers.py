@@ -24,6 +24,10 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Digits of an amount that is summed rather than stored: no plausible one is too large.
+SUM_PRECISION = 28
+
+
 def parse_number(c: Column | str) -> Column:
     """Text to double; anything that is not a plain decimal number is null.
 
@@ -60,8 +64,8 @@ def to_decimal_exact(c: Column | str, precision: int = 10, scale: int = 2) -> Co
     return text.try_cast(f"decimal({precision},{scale})")
 
 
-def to_money(c: Column | str, default: float | None = -1.0) -> Column:
+def to_money(c: Column | str, default: float | None = -1.0, precision: int = 10) -> Column:
     """Null becomes ``default`` (-1.00 marks an unparsable input), then :func:`to_decimal_exact`."""
     c = _col(c)
     filled = c if default is None else F.coalesce(c, F.lit(float(default)))
-    return to_decimal_exact(filled)
+    return to_decimal_exact(filled, precision)

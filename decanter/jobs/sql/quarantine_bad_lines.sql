@@ -6,9 +6,9 @@ ik AS (SELECT itemno, count(*) AS n FROM item_dim WHERE is_active GROUP BY itemn
 vk AS (SELECT vendor_no, count(*) AS n FROM vendor_dim WHERE is_active GROUP BY vendor_no),
 lines AS (
     SELECT m.*,
-        coalesce(try_cast(trunc(CASE WHEN regexp_full_match(store,
-            '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') THEN try_cast(trim(store) AS DOUBLE) END)
-            AS BIGINT), -1) AS store_no
+        CASE WHEN regexp_full_match(store, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+                  AND try_cast(trim(store) AS DOUBLE) = floor(try_cast(trim(store) AS DOUBLE))
+             THEN try_cast(try_cast(trim(store) AS DOUBLE) AS BIGINT) END AS store_no
     FROM measured m
 ),
 flags AS (

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from decanter.functions import coerce_int, hash_key, to_decimal_exact, to_money, whole_number
+from decanter.functions import coerce_int, to_decimal_exact, to_money, whole_number
+from decanter.functions.keys import mixed_id
 from decanter.functions.measures import sales_measures
 from decanter.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from decanter.schemas import FACT_COLUMNS, FACT_MONEY_COLUMNS
@@ -55,7 +56,7 @@ def _small(df: DataFrame, rows: int | None) -> DataFrame:
 
 
 def resolve_keys(lines: DataFrame, dims: dict[str, DataFrame], date_dim: DataFrame,
-                 known_rows: dict[str, int | None] | None = None) -> DataFrame:
+                 known_rows: dict[str, int | None] | None = None, store_rule: str = "truncate") -> DataFrame:
     """Add date_key, store_key, item_key, vendor_key and ``<dim>_versions`` to dated clean lines.
 
     A miss gives -1; a key with two or more active versions gives null.
@@ -63,7 +64,7 @@ def resolve_keys(lines: DataFrame, dims: dict[str, DataFrame], date_dim: DataFra
     map), which saves the size check before broadcasting.
     """
     known_rows = known_rows or {}
-    out = line_lookup_keys(lines).join(_small(date_key_map(date_dim), known_rows.get("date")), "date", "left")
+    out = line_lookup_keys(lines, store_rule).join(_small(date_key_map(date_dim), known_rows.get("date")), "date", "left")
     out = out.withColumn("date_key", F.coalesce(F.col("date_key"), F.lit(-1).cast("bigint")))
     for name, (natural, surrogate) in LOOKUPS.items():
         kmap = active_key_map(dims[name], natural, surrogate).withColumnRenamed(
@@ -100,10 +101,10 @@ def reject_reasons() -> Column:
 
 
 def measured_lines(clean: DataFrame, dims: dict[str, DataFrame], date_dim: DataFrame,
-                   known_rows: dict[str, int | None] | None = None) -> DataFrame:
+                   known_rows: dict[str, int | None] | None = None, store_rule: str = "truncate") -> DataFrame:
     """Clean lines with measures, resolved keys (dated lines only get keys) and reject reasons."""
     measured = sales_measures(clean)
-    resolved = resolve_keys(measured, dims, date_dim, known_rows)
+    resolved = resolve_keys(measured, dims, date_dim, known_rows, store_rule)
     return resolved.withColumn("reasons", reject_reasons())
 
 
@@ -112,7 +113,7 @@ def to_facts(measured: DataFrame, run_time: Column) -> DataFrame:
     good = measured.filter(F.size("reasons") == 0)
     values = fact_values()
     return good.select(
-        hash_key("line_id", tag="sale").alias("sales_key"),
+        mixed_id("line_id").alias("sales_key"),
         "invoice_line_no",
         coerce_int("store").alias("store"),
         "date_key", "store_key", "item_key", "vendor_key",
@@ -129,8 +130,8 @@ def build_facts(clean: DataFrame, dims: dict[str, DataFrame], date_dim: DataFram
 
 
 def quarantine(clean: DataFrame, dims: dict[str, DataFrame], date_dim: DataFrame) -> DataFrame:
-    """line_id and sorted reasons of clean lines that cannot become facts."""
-    measured = measured_lines(clean, dims, date_dim)
+    """line_id and sorted reasons of clean lines that cannot become facts; store 10.5 is not store 10."""
+    measured = measured_lines(clean, dims, date_dim, store_rule="whole")
     return measured.filter(F.size("reasons") > 0).select("line_id", "reasons")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from decanter.functions import quarter_label, to_money
+from decanter.functions.numbers import SUM_PRECISION
 from decanter.functions.measures import sales_measures
 from decanter.operators.joins import broadcast_if_small
 
@@ -18,14 +19,14 @@ from decanter.operators.joins import broadcast_if_small
 def quarterly_profit(clean: DataFrame) -> DataFrame:
     """Profit and bottles per calendar quarter of the sale date, over clean lines.
 
-    Each line's profit is stored as a two-place decimal (-1.00 when null) and
-    its bottles truncated (-1 when null), as the fact load values them; the
-    sentinels are summed like any value.  Rows sort by year and quarter.
+    Each line's profit counts as a two-place decimal (-1.00 when null) and its
+    bottles truncated (-1 when null); the sentinels are summed like any value,
+    and so are profits too large for the fact table.  Rows sort by year and quarter.
     """
     valued = sales_measures(clean).filter(F.col("date").isNotNull()).select(
         F.year("date").alias("year"),
         F.quarter("date").alias("quarter"),
-        to_money("profit").alias("profit"),
+        to_money("profit", precision=SUM_PRECISION).alias("profit"),
         F.coalesce(F.col("total_bottles_sold").try_cast("bigint"), F.lit(-1).cast("bigint")).alias("bottles"),
     )
     per_quarter = valued.groupBy("year", "quarter").agg(

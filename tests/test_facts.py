@@ -46,3 +46,30 @@ def test_measures_of_hand_worked_lines(spark):
     assert m[4]["cost"] is None and m[4]["profit"] is None and m[4]["profit_margin"] is None
     assert m[5]["profit_margin"] == 2000.0
     assert (m[6]["profit_margin"], m[6]["average_bottle_price"], m[6]["profit"]) == (0.0, 0.0, -10.0)
+
+
+def test_fact_keys_are_a_reversible_mix_of_line_ids(spark):
+    from decanter.functions.keys import mixed_id
+
+    def undo(x, shift, left):
+        found = x
+        for _ in range(64 // shift + 1):
+            found = x ^ ((found << shift) % (1 << 64) if left else found >> shift)
+        return found
+
+    ids = [1, 2, 3, 2**40, 2**63 - 1, -5]
+    keys = [r[0] % (1 << 64) for r in spark.createDataFrame([(i,) for i in ids], "id long").select(mixed_id("id")).collect()]
+    assert [undo(undo(undo(k, 17, True), 7, False), 13, True) for k in keys] == [i % (1 << 64) for i in ids]
+
+
+def test_large_profits_count_in_the_quarterly_report(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from decanter.operators.reports import quarterly_profit
+
+    lines = spark.createDataFrame(
+        [(dt.date(2024, 1, 5), 120e6, 1.0, 0.0, 1.0, 1.0), (dt.date(2024, 1, 6), 1.0, 2.0, 1.0, 1.0, 1.0)],
+        "date date, state_bottle_retail double, sale_bottles double, state_bottle_cost double, sale_dollars double, "
+        "sale_liters double")
+    assert [r["total_profit"] for r in quarterly_profit(lines).collect()] == [Decimal("120000000.00")]
