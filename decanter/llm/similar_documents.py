@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from decanter.llm.components import connected_components
+from decanter.llm.components import connected_components, stored
 from decanter.llm.hashing import mix, word_hashes
 from decanter.operators.joins import broadcast_if_small
 from decanter.session import new_work_dir, ship_package
@@ -118,16 +118,17 @@ def _sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
 def _signed(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-            nodes, sizes, keys = [], [], []
+            nodes, sizes, sketches, keys = [], [], [], []
             for tokens in _sets(part):
                 nodes.append(mix(tokens + np.uint64(len(tokens))).sum(dtype=np.uint64))
                 sizes.append(len(tokens))
+                sketches.append(parity_sketch(tokens))
                 keys.append(signatures(tokens, frequent).view(np.int64) if len(tokens) else np.empty(0, np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("doc"), pa.array(np.array(nodes, np.uint64).view(np.int64)),
-                 pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys)))],
-                names=["doc_id", "doc", "node", "n_shingles", "keys"])
+                 pa.array(sizes, pa.int64()), pa.array(sketches, pa.list_(pa.int64())), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys)))],
+                names=["doc_id", "doc", "node", "n_shingles", "sketch", "keys"])
 
 
 def parity_sketch(tokens: np.ndarray) -> np.ndarray:
@@ -143,10 +144,9 @@ def parity_sketch(tokens: np.ndarray) -> np.ndarray:
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-            sets = list(_sets(part))
             yield pa.RecordBatch.from_arrays(
-                [part.column("node"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
-                 pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64()))], names=["node", "tokens", "sketch"])
+                [part.column("node"), pa.array([s.view(np.int64) for s in _sets(part)], pa.list_(pa.int64()))],
+                names=["node", "tokens"])
 
 
 def _frequent_shingles(texts: DataFrame) -> np.ndarray:
@@ -156,7 +156,7 @@ def _frequent_shingles(texts: DataFrame) -> np.ndarray:
         return np.empty(0, np.uint64)
     share = min(1.0, SAMPLE_DOCS / rows)
     sample = texts.where(F.pmod(F.col("doc"), F.lit(1 << 20)) < int(share * (1 << 20))).select(F.col("doc").alias("node"), "text")
-    counts = (sample.mapInArrow(_tokens, "node long, tokens array<long>, sketch array<long>").select(F.explode("tokens").alias("token"))
+    counts = (sample.mapInArrow(_tokens, "node long, tokens array<long>").select(F.explode("tokens").alias("token"))
               .groupBy("token").count().where(F.col("count") >= FREQUENT_DOCS).select("token"))
     return np.sort(counts.toPandas()["token"].to_numpy(np.int64).view(np.uint64))
 
@@ -168,12 +168,26 @@ def _may_be_similar(a: str, b: str) -> Column:
     return 9 * apart <= F.col(f"{a}.size") + F.col(f"{b}.size")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a, b``) of nodes whose sets are similar enough."""
+def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+    """The rows of ``pairs`` whose nodes ``a`` and ``b`` have sets that are similar enough."""
+    pairs = stored(pairs, f"{folder}/pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    samples = stored(nodes.join(wanted, "node", "left_semi").select("node", "doc"), f"{folder}/samples")
+    sets = stored(texts.join(broadcast_if_small(samples), "doc").dropDuplicates(["doc"]).select("node", "text")
+                  .mapInArrow(_tokens, "node long, tokens array<long>"), f"{folder}/sets")
     a, b = (sets.select(F.col("node").alias(c), F.col("tokens").alias(f"tokens_{c}")) for c in "ab")
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return pairs.join(a, "a").join(b, "b").where(
-        100 * common >= 80 * (F.size("tokens_a") + F.size("tokens_b") - common)).select("a", "b").checkpoint()
+    return stored(pairs.join(a, "a").join(b, "b").where(
+        100 * common >= 80 * (F.size("tokens_a") + F.size("tokens_b") - common)).select(*pairs.columns), f"{folder}/links")
+
+
+def _placed(nodes: DataFrame, merges: list[DataFrame]) -> DataFrame:
+    """``nodes`` with their ``component`` after the given merges of nodes and, later, of components."""
+    placed = nodes.withColumn("component", F.col("node"))
+    for merge in merges:
+        into = merge.select(F.col("node").alias("component"), F.col("component").alias("into"))
+        placed = placed.join(into, "component", "left").withColumn("component", F.coalesce("into", "component")).drop("into")
+    return placed
 
 
 def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -193,52 +207,46 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id")
     texts = docs.select(F.col(key).alias("doc_id"), F.xxhash64(key, text).alias("doc"), F.col(text).alias("text"))
     frequent = spark.sparkContext.broadcast(_frequent_shingles(texts))
     folder = new_work_dir(spark, "similar-documents")
-    texts.mapInArrow(lambda batches: _signed(batches, frequent.value),
-                     "doc_id long, doc long, node long, n_shingles long, keys array<long>").write.parquet(f"{folder}/signed")
-    signed = spark.read.parquet(f"{folder}/signed")
-
-    # One row per key and node, as far as it helps: copies of a text within a task's reach are dropped early.
-    copies = signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = signed.select("node", "doc").join(broadcast_if_small(copies), "node").where("doc <> first").select("doc")
+    signed = stored(texts.mapInArrow(
+        lambda batches: _signed(batches, frequent.value),
+        "doc_id long, doc long, node long, n_shingles long, sketch array<long>, keys array<long>"), f"{folder}/signed")
+    nodes = stored(signed.where("n_shingles > 0").groupBy("node").agg(
+        F.min("doc").alias("doc"), F.count("*").alias("n"),
+        F.first(F.struct(F.col("n_shingles").alias("size"), "sketch")).alias("outline")), f"{folder}/nodes")
+
+    # One document of each node offers its keys.
+    firsts = nodes.where("n > 1").select("node", F.col("doc").alias("first"))
+    copies = stored(signed.select("node", "doc").join(firsts, "node").where("doc <> first").select("doc"), f"{folder}/copies")
     offers = signed.join(broadcast_if_small(copies), "doc", "left_anti").select(F.explode("keys").alias("key"), "node")
     run = Window.partitionBy("key").orderBy("node")
     first = F.first("node").over(run.rowsBetween(Window.unboundedPreceding, 0))
-    offers.select("key", "node", first.alias("head")).where("head <> node").distinct().write.parquet(f"{folder}/met")
-    met = spark.read.parquet(f"{folder}/met")
-
-    # The sets of all nodes that met another, each from one of its documents.
-    nodes = met.select(F.explode(F.array("head", "node")).alias("node")).distinct()
-    samples = (signed.select("node", "doc").join(broadcast_if_small(nodes), "node", "left_semi")
-               .groupBy("node").agg(F.min("doc").alias("doc")))
-    (texts.join(broadcast_if_small(samples), "doc").dropDuplicates(["doc"]).select("node", "text")
-     .mapInArrow(_tokens, "node long, tokens array<long>, sketch array<long>").write.parquet(f"{folder}/sets"))
-    sets = spark.read.parquet(f"{folder}/sets")
-    outlines = sets.select("node", F.struct(F.size("tokens").alias("size"), "sketch").alias("outline"))
-
-    links = _verified(met.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), sets)
-    components = connected_components(links)
-    waiting, heads = met.select("key", "node"), HEADS
-    while True:
+    met = stored(offers.select("key", "node", first.alias("head")).where("head <> node").distinct(), f"{folder}/met")
+
+    a, b = (nodes.select(F.col("node").alias(c), F.col("outline").alias(f"outline_{c}")) for c in "ab")
+    pairs = (met.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct().join(a, "a").join(b, "b")
+             .where(_may_be_similar("outline_a", "outline_b")).select("a", "b"))
+    merges = [connected_components(_verified(pairs, nodes, texts, f"{folder}/heads"))]
+    waiting = met.select("key", "node")
+    for step, heads in (("more-heads", HEADS), ("rest", None)):
         # Keys whose members, but for the heads they were compared with, are still spread over several components.
-        placed = waiting.join(components, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+        placed = _placed(waiting, merges)
         mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        placed = placed.join(mixed.select("key"), "key", "left_semi").withColumn("rank", F.row_number().over(run)).checkpoint()
+        placed = stored(placed.join(mixed.select("key"), "key", "left_semi").withColumn("rank", F.row_number().over(run)),
+                        f"{folder}/{step}-placed")
         if placed.isEmpty():
             break
-        drawn = placed.join(outlines, "node")
-        ahead = drawn.where(F.col("rank") <= heads).select(
+        drawn = placed.join(nodes.select("node", "outline"), "node")
+        ahead = (drawn.where(F.col("rank") <= heads) if heads else drawn).select(
             "key", F.col("node").alias("a"), F.col("component").alias("other"), F.col("outline").alias("head"))
         apart = F.expr("a < node and component <> other") & _may_be_similar("head", "outline")
-        pairs = drawn.join(ahead, "key").where(apart).select("a", F.col("node").alias("b")).distinct()
-        found = _verified(pairs, sets)
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            components = connected_components(links)
-        waiting, heads = placed.where(F.col("rank") > heads).select("key", "node"), placed.count()
-
-    grouped = signed.select("doc_id", "doc", "node", "n_shingles").join(components, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    smallest = grouped.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n"))
-    return (grouped.join(broadcast_if_small(smallest.where("n > 1").drop("n")), "component", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id"))
-                    .otherwise(F.col("doc_id")).alias("component_id")))
+        pairs = drawn.join(ahead, "key").where(apart).select("a", F.col("node").alias("b"), "other", "component").distinct()
+        found = _verified(pairs, nodes, texts, f"{folder}/{step}")
+        merges.append(connected_components(found.select(F.col("other").alias("a"), F.col("component").alias("b"))))
+        waiting = placed.where(F.col("rank") > heads).select("key", "node") if heads else waiting
+
+    grouped = stored(_placed(signed.select("doc_id", "node", "n_shingles"), merges), f"{folder}/grouped")
+    smallest = (grouped.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n"))
+                .where("n > 1").drop("n"))
+    return grouped.join(smallest, "component", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id"))
+        .otherwise(F.col("doc_id")).alias("component_id"))
