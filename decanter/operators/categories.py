@@ -46,14 +46,21 @@ def predict(model: PipelineModel, lines: DataFrame) -> DataFrame:
 
 
 def fill_missing_categories(lines: DataFrame, model: PipelineModel | None = None) -> DataFrame:
-    """Lines missing category_name, with a predicted name and its most frequent code."""
+    """Lines missing category_name, with a predicted name and its most frequent code.
+
+    Lines that also lack a description have nothing to predict from: their name, code and confidence are null.
+    """
     model = model or train(lines)
-    missing = lines.filter(F.col("category_name").isNull() & F.col("im_desc").isNotNull())
+    missing = lines.filter(F.col("category_name").isNull())
     predicted = predict(model, missing.drop("category_name"))
     codes = (_labelled(lines).filter(F.col("category").isNotNull())
              .groupBy("category_name", "category").count()
              .groupBy("category_name").agg(F.max_by("category", F.struct("count", "category")).alias("code")))
-    # One row per category name: bounded by the model's labels.
-    return predicted.join(F.broadcast(codes), predicted["predicted_category"] == codes["category_name"], "left").select(
+    # Adaptive execution broadcasts the codes when they measure small.
+    filled = predicted.join(codes, predicted["predicted_category"] == codes["category_name"], "left").select(
         "line_id", "im_desc", F.col("predicted_category").alias("category_name"),
         F.col("code").alias("category"), "confidence")
+    unknown = missing.filter(F.col("im_desc").isNull()).select(
+        "line_id", "im_desc", "category_name", F.lit(None).cast("string").alias("category"),
+        F.lit(None).cast("double").alias("confidence"))
+    return filled.unionByName(unknown)

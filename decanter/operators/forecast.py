@@ -1,8 +1,8 @@
 """Monthly demand forecast per category and county from the fact history.
 
 For each (category, county) series of monthly bottles (months without facts
-count as 0), a least-squares trend over the last ``window`` months is fitted
-with plain aggregates (covariance and variance per group), and the next
+count as 0), a least-squares trend over the whole history is fitted with plain
+aggregates (covariance and variance per group), and the next
 ``horizon`` months are extrapolated, floored at zero.  Every step is a
 grouped aggregate or a join, so series are fitted in parallel.
 """
@@ -37,13 +37,12 @@ def monthly_series(facts: DataFrame, item_dim: DataFrame, store_dim: DataFrame,
         *keys, F.coalesce(F.col("a_bottles"), F.lit(0)).cast("double").alias("bottles"))
 
 
-def forecast(series: DataFrame, horizon: int = 3, window: int = 12) -> DataFrame:
+def forecast(series: DataFrame, horizon: int = 3) -> DataFrame:
     """Linear-trend forecast of the next ``horizon`` months for every series."""
     last = series.agg(F.max("month")).collect()[0][0]  # one value: the latest month
     last_month = F.lit(last).cast("date")
-    t = F.months_between("month", last_month).cast("int")
-    recent = series.withColumn("t", t).filter(F.col("t") > -window)
-    fit = recent.groupBy("category_name", "county").agg(
+    dated = series.withColumn("t", F.months_between("month", last_month).cast("int"))
+    fit = dated.groupBy("category_name", "county").agg(
         F.avg("t").alias("t_mean"), F.avg("bottles").alias("y_mean"),
         F.coalesce(F.covar_pop("t", "bottles") / F.nullif(F.var_pop("t"), F.lit(0.0)), F.lit(0.0)).alias("slope"),
         F.count(F.lit(1)).alias("months_used"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import statistics
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -96,3 +97,25 @@ def test_forecast_recovers_a_linear_series(spark):
     series = spark.createDataFrame(rows, "category_name string, county string, month date, bottles double")
     out = {r["month"]: r["forecast_bottles"] for r in forecast(series, 3).collect()}
     assert out == {dt.date(2024, 1, 1): 130.0, dt.date(2024, 2, 1): 140.0, dt.date(2024, 3, 1): 150.0}
+
+
+def test_forecast_fits_the_whole_history(spark):
+    from decanter.operators.forecast import forecast
+    import datetime as dt
+    # Made-up series: level for a year, then level at a higher value.
+    bottles = [0.0] * 12 + [24.0] * 12
+    rows = [("RUM", "STORY", dt.date(2022 + i // 12, i % 12 + 1, 1), b) for i, b in enumerate(bottles)]
+    series = spark.createDataFrame(rows, "category_name string, county string, month date, bottles double")
+    first = forecast(series, 1).collect()[0]
+    slope, intercept = statistics.linear_regression(range(24), bottles)
+    assert first["months_used"] == 24
+    assert math.isclose(first["forecast_bottles"], intercept + slope * 24)
+
+
+def test_every_line_without_a_category_is_returned(spark):
+    from decanter.operators.categories import fill_missing_categories
+    rows = [(1, "dark rum", "RUM", "10"), (2, "dry gin", "GIN", "20"), (3, "spiced rum", None, None), (4, None, None, None)]  # made up
+    lines = spark.createDataFrame(rows, "line_id long, im_desc string, category_name string, category string")
+    found = {r["line_id"]: r for r in fill_missing_categories(lines).collect()}
+    assert (found[3]["category_name"], found[3]["category"]) == ("RUM", "10")
+    assert found.keys() == {3, 4} and found[4]["category_name"] is None and found[4]["confidence"] is None
