@@ -40,6 +40,13 @@ def replay_staging_runs(spark: SparkSession, root: str) -> DataFrame:
     return L.replay_runs(seeded_warehouse(spark, root, "replay", {"staged_lines"}))
 
 
+def load_history(spark: SparkSession, root: str) -> DataFrame:
+    """Run time, starting mark and counters of every load that a day-by-day replay of staging commits."""
+    wh = seeded_warehouse(spark, root, "load-history", {"staged_lines"})
+    L.replay_runs(wh)
+    return L.load_history(wh)
+
+
 def _one_run(spark: SparkSession, root: str, purpose: str) -> L.LoadRun | None:
     wh = seeded_warehouse(spark, root, purpose)
     run = L.LoadRun.plan(wh)

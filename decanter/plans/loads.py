@@ -15,7 +15,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from decanter.jobs.common import date_literal, ts_literal
@@ -294,3 +294,16 @@ def replay_runs(wh: Warehouse) -> DataFrame:
     for _, latest in staging_days(wh.staged()):
         incremental_load(wh, run_time=latest, until=latest)
     return wh.facts()
+
+
+def load_history(wh: Warehouse) -> DataFrame:
+    """One row per committed load: its run time, the mark it started from and its counters.
+
+    The mark is the newest load time of any fact that earlier loads left; loads without facts leave it as it was.
+    """
+    runs = wh.run_records().groupBy("batch", "run_time", "mark").agg(
+        *[F.max(F.when(F.col("counter") == c, F.col("value"))).alias(c) for c in COUNTERS])
+    # One row per load, so ordering them all in one place is cheap.
+    order = Window.orderBy("batch")
+    earlier = F.max(F.when(F.col("loaded") > 0, F.col("run_time"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return runs.select("run_time", F.coalesce(earlier, F.first("mark").over(order)).alias("mark"), *COUNTERS)

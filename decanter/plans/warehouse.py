@@ -198,6 +198,12 @@ class Warehouse:
     def run_record(self, batch: int) -> DataFrame | None:
         return self._read(self.path("load_runs", f"batch={batch}"))
 
+    def run_records(self) -> DataFrame:
+        """The records of all committed loads; a counter is one row."""
+        found = self._read(self.path("load_runs"))
+        return found if found is not None else self._empty(
+            "counter string, value bigint, run_time timestamp_ntz, mark timestamp_ntz, batch int")
+
     # ------------------------------------------------------------ writes
     def write(self, df: DataFrame, *parts: str) -> DataFrame:
         """Replace one run folder with ``df`` and return it read back (lineage cut)."""

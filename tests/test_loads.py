@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from decanter.jobs import files, loads
 from decanter.jobs.loads import seeded_warehouse
 from decanter.plans import loads as L
+from decanter.plans.warehouse import EPOCH_MARK
 from decanter.schemas import FACT_COLUMNS
 
 
@@ -154,6 +155,14 @@ def test_replay_matches_windowed_store_history(spark):
     replayed = wh.dimension("store")
     rebuilt = analysis.rebuild_store_history(spark, root)
     assert sorted(replayed.collect()) == sorted(rebuilt.collect())
+
+    history = sorted(L.load_history(wh).collect())
+    days = L.staging_days(wh.staged())
+    lines = dict(wh.staged().groupBy(F.to_date("processed_timestamp")).count().collect())
+    loaded = dict(facts.groupBy("processed_timestamp").count().collect())
+    assert [(r.run_time, r.pending, r.loaded) for r in history] == [(t, lines[d], loaded.get(t, 0)) for d, t in days]
+    assert all(r.pending == r.superseded + r.incomplete + r.undated + r.rejected + r.loaded for r in history)
+    assert [r.mark for r in history] == [max((t for t in loaded if t < r.run_time), default=EPOCH_MARK) for r in history]
     stamps = {r[0] for r in facts.select("processed_timestamp").distinct().collect()}
     assert stamps <= {latest for _, latest in days}
     assert facts.select("sales_key").distinct().count() == facts.count()
