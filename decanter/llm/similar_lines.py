@@ -19,9 +19,6 @@ from decanter.llm.hashing import mix, word_hashes
 from decanter.operators.joins import broadcast_if_small
 from decanter.session import new_work_dir, ship_package
 
-# Shorter lines (headings, list marks) stay; a changed word counts as a repeat from FUZZY_WORDS on.
-MIN_WORDS = 3
-FUZZY_WORDS = 10
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -57,13 +54,17 @@ def line_keys(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def variants(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the line (place -1) and of the line less the word at each place."""
-    run, count, place = _runs(words), len(words), np.arange(len(words))
+    """Hashes of the line (place -1) and of the line less the word at each place.
+
+    A line of one word has no such rest: without it, any two of them would be alike.
+    """
+    run, count = _runs(words), len(words)
+    place = np.arange(count if count > 1 else 0)
     less = run(0 * place, place) + run(place + 1, count - 1 - place) * _powers(count)[place]
-    lengths = np.full(count + 1, count - 1)
+    lengths = np.full(len(place) + 1, count - 1)
     lengths[0] = count
     whole = run(np.zeros(1, np.int64), np.full(1, count))
-    return _identity(np.concatenate([whole, less]), lengths), np.arange(-1, count)
+    return _identity(np.concatenate([whole, less]), lengths), np.arange(-1, len(place))
 
 
 def _lines(batch: pa.RecordBatch) -> list[list[bytes]]:
@@ -80,14 +81,13 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes, halves = line_keys(np.concatenate(words), counts)
             rows = np.repeat(np.arange(len(texts)), lengths)
             numbers = np.arange(len(rows)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            long = counts >= MIN_WORDS
-            fuzzy = counts[long] >= FUZZY_WORDS
-            offsets = np.concatenate([[0], np.cumsum(4 * fuzzy)]).astype(np.int32)
-            taken = pa.array(rows[long])
+            filled = counts > 0
+            offsets = np.arange(0, 4 * filled.sum() + 1, 4, dtype=np.int32)
+            taken = pa.array(rows[filled])
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(taken), part.column("doc").take(taken), pa.array(numbers[long]),
-                 pa.array(hashes[long].view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(halves[long][fuzzy].ravel().view(np.int64)))],
+                [part.column("doc_id").take(taken), part.column("doc").take(taken), pa.array(numbers[filled]),
+                 pa.array(hashes[filled].view(np.int64)),
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(halves[filled].ravel().view(np.int64)))],
                 names=["doc_id", "doc", "number", "line", "halves"])
 
 
@@ -109,7 +109,7 @@ def _varied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _near_repeats(signed: DataFrame, firsts: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
     """Lines (``line``) that differ by one word from an earlier line."""
-    halves = signed.where(F.size("halves") > 0).select("line", F.explode("halves").alias("half"))
+    halves = signed.select("line", F.explode("halves").alias("half"))
     met = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high").select("half")
     lines = halves.join(broadcast_if_small(met), "half", "left_semi").select("line").distinct()
     wanted = (firsts.join(broadcast_if_small(lines), "line", "left_semi")
@@ -133,9 +133,9 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id"
     """Documents without the lines that an earlier line repeats; adds ``n_lines`` and ``n_removed``.
 
     Earlier means a smaller id, then a smaller line number.  Words are compared
-    with A-Z lower-cased and white space ignored.  Lines of 3 words and more go
-    when an equal line is earlier, those of 10 and more also when one differs by
-    one inserted, deleted or replaced word.  Shorter lines stay.
+    with A-Z lower-cased and white space ignored.  A line goes when an earlier
+    one is equal or differs by one inserted, deleted or replaced word.  Two lines
+    of one word each must be equal.  Blank lines stay.
 
     A null text stays null with 0 lines.  Repeated rows are one document and
     stay alike.  Null ids come first.  Input columns of the added names are replaced.

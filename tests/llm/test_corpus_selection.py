@@ -148,7 +148,25 @@ def test_repeated_lines_go_but_the_earliest(spark):
     texts = [f"{line}\nshort line", f"{line} eleven\nshort line\nkept here now", f"{line.replace('four', 'FIVE')}\nx", None, "",
              f"{line.replace('two', 'a').replace('six', 'b')}"]
     found = drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert {r.doc_id: r.text for r in found} == {0: texts[0], 1: "short line\nkept here now", 2: "x", 3: None, 4: "", 5: texts[5]}
+    assert {r.doc_id: r.text for r in found} == {0: texts[0], 1: "kept here now", 2: "x", 3: None, 4: "", 5: texts[5]}
+
+
+def test_short_lines_repeat_like_long_ones(spark):
+    def repeats(a, b):
+        a, b = sorted((a.lower().split(), b.lower().split()), key=len)
+        if len(a) == len(b):
+            return a == b or len(a) > 1 and sum(x != y for x, y in zip(a, b)) == 1
+        return bool(a) and any(a == b[:i] + b[i + 1:] for i in range(len(b)))
+
+    rng = random.Random(5)
+    lines = [" ".join(rng.choices([f"w{i}" for i in range(12)], k=rng.choice([0, 1, 2, 3, 4, 5, 9, 10]))) for _ in range(150)]
+    nine = "a b c d e f g h i"
+    lines += ["Menu", "menu ", "", "", nine, f"{nine} j", "- ", "-"]
+    expected = [line for i, line in enumerate(lines) if not any(repeats(line, other) for other in lines[:i] if line.strip())]
+    texts = ["\n".join(lines[i:i + 20]) for i in range(0, len(lines), 20)]
+    found = drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [line for r in found if r.n_removed < r.n_lines for line in r.text.split("\n")] == expected
+    assert sum(r.n_removed for r in found) == len(lines) - len(expected)
 
 
 def test_empty_tables_give_empty_results(spark, docs):
