@@ -26,21 +26,26 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def fill_to_weights(sources: DataFrame, budget: float, cap: Column) -> DataFrame:
-    """Add ``share``: ``budget`` split by ``weight``, none above its cap.
+def fill_to_weights(sources: DataFrame, budget: float, low: Column, high: Column) -> DataFrame:
+    """Add ``target``: one level for all times ``weight``, but at least ``low`` and at most ``high``.
 
-    What a capped source cannot take goes to the others by weight.  With the
-    sources sorted by cap over weight, the words left per unit of weight rise
-    while sources are capped and fall from the first that is not, so their
-    maximum is the level for all.  ``sources`` has one row per source.
+    The level is the one at which the targets sum to ``budget``.  As it rises, a
+    source's target starts to grow at low over weight and stops at high over
+    weight; between two such turns the sum is a straight line.  ``sources`` has
+    one row per source.
     """
-    order = Window.orderBy(F.col("__cap") / F.col("weight"), "source_key").rowsBetween(Window.unboundedPreceding, 0)
-    everyone = Window.partitionBy()
-    level = (F.lit(float(budget)) - F.sum("__cap").over(order) + F.col("__cap")) / (
-        F.sum("weight").over(everyone) - F.sum("weight").over(order) + F.col("weight"))
-    return (sources.withColumn("__cap", cap.cast("double")).withColumn("__level", level)
-            .withColumn("share", F.least("__cap", F.max("__level").over(everyone) * F.col("weight")))
-            .drop("__cap", "__level"))
+    bounded = sources.withColumns({"__low": low.cast("double"), "__high": high.cast("double")})
+    turns = bounded.withColumn("least", F.sum("__low").over(Window.partitionBy())).select("source_key", "least", F.inline(F.array(
+        F.struct((F.col("__low") / F.col("weight")).alias("at"), F.col("weight").alias("slope"), (-F.col("__low")).alias("fixed")),
+        F.struct((F.col("__high") / F.col("weight")).alias("at"), (-F.col("weight")).alias("slope"), F.col("__high").alias("fixed")))))
+    order = Window.orderBy("at", "source_key", F.desc("slope"))
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    lines = turns.select("at", F.lead("at").over(order).alias("next"), F.sum("slope").over(so_far).alias("slope"),
+                         (F.col("least") + F.sum("fixed").over(so_far)).alias("fixed"))
+    # Kept between its turns, a line that rounding left almost flat does no harm.
+    reached = F.greatest("at", F.least(F.coalesce("next", "at"), F.try_divide(F.lit(float(budget)) - F.col("fixed"), "slope")))
+    level = lines.where(F.col("slope") * F.col("at") + F.col("fixed") <= budget).agg(F.max(reached)).first()[0] or 0.0
+    return bounded.withColumn("target", F.least("__high", F.greatest("__low", F.lit(level) * F.col("weight")))).drop("__low", "__high")
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame | None = None, cycle: tuple[float, ...] = (1.0,),
@@ -81,8 +86,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame | None = None, cycle: tuple[flo
         table = table.join(given, "source_key", "left").withColumns({
             "start_weight": F.coalesce("__start", "start_weight"), "end_weight": F.coalesce("__end", "end_weight")})
     table = table.withColumn("weight", (F.col("start_weight") + F.col("end_weight")) / 2)
-    table = fill_to_weights(table, (budget - min_epochs) * total, (max_epochs - min_epochs) * F.col("source_size"))
-    table = table.withColumn("target", F.col("share") + min_epochs * F.col("source_size")).select(
+    table = fill_to_weights(table, budget * total, min_epochs * F.col("source_size"), max_epochs * F.col("source_size")).select(
         "source_key", "source_size", "target", "start_weight", "end_weight")
 
     bits = max(MIN_CELL_BITS, math.ceil(math.log2(max(1, most / ROWS_PER_CELL))))

@@ -74,6 +74,19 @@ def test_mix_with_one_full_pass_loses_no_document(docs):
     assert ordered.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
 
 
+def test_only_sources_below_their_weight_repeat(spark):
+    rows = [(i, "ten words " * 5, source) for i, source in enumerate("a" * 10 + "b" * 50 + "c" * 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+
+    def targets(budget, **bounds):
+        return {r.source: round(r.target, 6) for r in plan_mix(docs, cycle=(3.0, 1.0, 2.0), budget=budget, **bounds).collect()}
+
+    assert targets(1.25, min_epochs=1) == {"a": 200, "b": 500, "c": 175}
+    assert targets(1.0, min_epochs=1) == {"a": 100, "b": 500, "c": 100}
+    assert targets(3.0) == {"a": 200, "b": 1000, "c": 200}
+    assert targets(0.6) == {"a": 200, "b": 73.333333, "c": 146.666667}
+
+
 def test_weights_that_rise_place_documents_late(spark):
     docs = spark.createDataFrame([(i, "four words of text", "ab"[i % 2]) for i in range(400)], "doc_id long, text string, source string")
     weights = spark.createDataFrame([("a", 0.1, 2.0), ("b", 2.0, 0.1)], "source string, start_weight double, end_weight double")
