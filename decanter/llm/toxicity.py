@@ -22,7 +22,7 @@ from decanter.session import ship_package
 GRAM_LENGTHS = (4, 5)
 BLOCK_CHARS = 1 << 20
 TABLE_BITS = 22
-# At most so many labelled texts are learned from, chosen by hash.
+# At most so many distinct labelled texts are learned from, chosen by hash.
 TRAINING_DOCS = 20_000
 MAX_FEATURES = 4_096
 # Likelihood-ratio statistic above which an n-gram counts as telling.
@@ -113,17 +113,20 @@ def _fit_logistic(found: list[np.ndarray], toxic: np.ndarray, ratios: np.ndarray
 
 
 def train_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Learn from ``text, toxic`` (0 or 1); other labels are left out.
+    """Learn from ``text, toxic`` (0 or 1); other labels and null or blank texts are left out.
 
-    Without labelled rows every text scores 0; with one class only, near that class.
+    Copies of a text with the same label count once.  Without labelled texts
+    every text scores 0; with one class only, near that class.
     """
     ship_package(labelled.sparkSession)
-    rows = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    count = rows.count()
+    rows = labelled.where(F.col("toxic").isin(0, 1) & F.col("text").rlike(r"\S")).select(
+        "text", F.col("toxic").cast("int").alias("toxic")).withColumn("hash", F.xxhash64("text", "toxic"))
+    count = rows.select("hash").distinct().count()
     if not count:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -np.inf)
-    share = min(1.0, TRAINING_DOCS / count)
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))).repartition(
+    # Six standard deviations below the bound, so that chance does not exceed it.
+    share = 1.0 if count <= TRAINING_DOCS else (TRAINING_DOCS - 6 * TRAINING_DOCS ** 0.5) / count
+    sample = rows.where(F.pmod("hash", F.lit(1 << 40)) < int(share * (1 << 40))).select("text", "toxic").distinct().repartition(
         max(1, labelled.sparkSession.sparkContext.defaultParallelism)).checkpoint()
     totals = dict(sample.groupBy("toxic").count().collect())
     toxic_docs, clean_docs = totals.get(1, 0), totals.get(0, 0)

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 
+from decanter.llm import toxicity
 from decanter.llm.archives import decode_record, encode_record, read_archives, write_archives
 from decanter.llm.language import identify_languages, train_languages
 from decanter.llm.neighbours import nearest_neighbours
@@ -47,6 +48,23 @@ def test_toxicity_of_held_out_texts(spark):
     assert score_toxicity(spark.createDataFrame([("a",)], "text string"), nothing).first().score == 0
 
 
+def test_copies_and_missing_texts_do_not_sway_toxicity(spark, monkeypatch):
+    """The texts are made up for the test."""
+    rng = random.Random(6)
+    known = [(invented(rng, "en") + " numbskull" * (i % 2), i % 2) for i in range(300)]
+    extra = [(None, 0), ("", 0), (" \n", 1)] * 200 + known[:1] * 500
+    plain, swamped = (train_toxicity(spark.createDataFrame(rows, "text string, toxic int")) for rows in (known, known + extra))
+    assert np.array_equal(plain.grams, swamped.grams)
+    assert np.allclose(plain.weights, swamped.weights) and np.isclose(plain.intercept, swamped.intercept)
+
+    learned = []
+    fit = toxicity._fit_logistic
+    monkeypatch.setattr(toxicity, "_fit_logistic", lambda found, *rest: learned.append(len(found)) or fit(found, *rest))
+    monkeypatch.setattr(toxicity, "TRAINING_DOCS", 150)
+    train_toxicity(spark.createDataFrame(known + extra, "text string, toxic int"))
+    assert 0 < learned[0] <= 150
+
+
 def test_neighbours_reach_the_recall_of_nine_tenths(spark):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(1200, 16)).astype(float)
