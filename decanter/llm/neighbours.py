@@ -4,7 +4,7 @@ Every tree is a sorted array of long hash strings, one bit per random
 projection.  A query finds its longest common prefix in each tree, and all
 trees then shorten the prefix together until enough vectors share it.  Those
 vectors are compared exactly.  Vectors and queries meet in blocks of bounded
-size, each with a forest of its own.
+size, each with a forest of its own; small blocks are compared in full.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from decanter.session import ship_package
 
 BLOCK_ROWS = 8_192
 QUERY_ROWS = 4_096
+# Blocks up to this size need no forest: it would return most of them, or too little.
+FULL_ROWS = 512
 TREES = 48
 HASH_BITS = 24
 # Prefixes shorten until the trees' matches together reach this multiple of the
@@ -27,8 +29,14 @@ HASH_BITS = 24
 MATCHES = 1.0
 
 
-def forest_candidates(vectors: np.ndarray, queries: np.ndarray, matches: float = MATCHES, seed: int = 7):
-    """For each query the indices of the vectors that share a prefix of the common length with it in some tree."""
+def forest_candidates(vectors: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int, matches: float = MATCHES, seed: int = 7):
+    """For each query the indices of the vectors that share a prefix of the common length with it in some tree.
+
+    ``own`` says how many of the vectors are the query itself.  Besides those,
+    at least ``k`` are found, or all if there are fewer.
+    """
+    # So many matches in all trees together mean k different vectors in one of them.
+    enough = np.maximum(matches * len(vectors), TREES * k) + TREES * own
     rng = np.random.default_rng(seed)
     place_values = np.int64(1) << np.arange(HASH_BITS - 1, -1, -1, dtype=np.int64)
     trees = []
@@ -47,7 +55,7 @@ def forest_candidates(vectors: np.ndarray, queries: np.ndarray, matches: float =
             short, wanted = strings >> cut, own[waiting] >> cut
             low[t, waiting] = np.searchsorted(short, wanted, "left")
             high[t, waiting] = np.searchsorted(short, wanted, "right")
-        waiting &= (high - low).sum(0) < matches * len(vectors)
+        waiting &= (high - low).sum(0) < enough
         if not waiting.any():
             break
     for q in range(len(queries)):
@@ -63,7 +71,13 @@ def _search_block(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.Da
         return pd.DataFrame({"query_id": pd.Series(dtype="int64"), "vec_id": pd.Series(dtype="int64"), "score": pd.Series(dtype="float64")})
     points, asked = (np.stack(f["embedding"].to_numpy()).astype(np.float64) for f in (vectors, queries))
     ids, query_ids, found = vectors["vec_id"].to_numpy(), queries["vec_id"].to_numpy(), []
-    for q, near in enumerate(forest_candidates(points, asked)):
+    if len(points) <= FULL_ROWS:
+        candidates = (np.arange(len(points)) for _ in asked)
+    else:
+        ordered = np.sort(ids)
+        own = np.searchsorted(ordered, query_ids, "right") - np.searchsorted(ordered, query_ids, "left")
+        candidates = forest_candidates(points, asked, own, k)
+    for q, near in enumerate(candidates):
         near = near[ids[near] != query_ids[q]]
         distance = np.sqrt(((points[near] - asked[q]) ** 2).sum(1))
         best = np.lexsort((ids[near], distance))[:k]

@@ -85,6 +85,25 @@ def test_neighbours_reach_the_recall_of_nine_tenths(spark):
     assert hits >= 0.9 * 120
 
 
+def test_few_vectors_of_a_length_are_all_compared(spark):
+    rng = np.random.default_rng(5)
+    groups = {size: rng.normal(size=(size, length)) for length, size in enumerate((1, 5, 30, 60, 200), start=20)}
+    rows = [(1000 * size + i, p.tolist()) for size, points in groups.items() for i, p in enumerate(points)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_neighbours(table, table.where("vec_id % 1000 = 0")).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert found == {1000 * size: [1000 * size + int(i) for i in np.argsort(((p - p[0]) ** 2).sum(1))[1:11]]
+                     for size, p in groups.items() if size > 1}
+
+
+def test_every_query_gets_as_many_neighbours_as_asked(spark):
+    points = np.random.default_rng(6).normal(size=(600, 16))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id % 100 = 0"), k=590).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == {q: 590 for q in range(0, 600, 100)}
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = ["<p>é</p>" * 30] * 5 + ["same"] * 3 + [None, "", "<b>" * 400_000]
     rows = [(10 - i, f"http://x/{i}\r\nWARC-Type: none", h) for i, h in enumerate(html)]
