@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import keep_one_of_similar
 from decanter.llm.components import connected_components
 from decanter.llm.contamination import mark_contamination
 from decanter.llm.mixing import plan_mix, training_order
@@ -126,6 +127,13 @@ def test_similar_documents_match_brute_force(docs, rows):
     assert sorted(map(tuple, found)) == sorted((i, len(s), group[i]) for i, s in sets)
 
 
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d = (prose(random.Random(seed), 60) for seed in range(4))
+    rows = [(1, a), (2, a + " more"), (3, b), (None, b), (None, c), (None, c), (2, d), (4, None)]
+    found = keep_one_of_similar(spark, spark.createDataFrame(rows * 2, "doc_id long, text string"), "")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(1, a), (3, b), (None, c), (2, d), (4, None), (4, None)], key=str)
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 90), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
