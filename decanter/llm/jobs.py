@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decanter.llm.archives import read_archives, write_archives
+from decanter.llm.centroids import cluster_vectors
 from decanter.llm.contamination import mark_contamination
 from decanter.llm.language import identify_languages, train_languages
 from decanter.llm.mixing import plan_mix
 from decanter.llm.neighbours import nearest_neighbours
+from decanter.llm.ranking import rank_documents
 from decanter.llm.sharding import assign_shards
 from decanter.llm.similar_documents import similar_documents
 from decanter.llm.similar_lines import drop_repeated_lines
+from decanter.llm.tokens import add_token_digest, decode_tokens, encode_texts, read_vocabulary
 from decanter.llm.toxicity import score_toxicity, train_toxicity
 from decanter.llm.url_rules import judge_urls
 from decanter.session import new_work_dir
@@ -95,3 +100,26 @@ def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document that lie in a passage of ten words of some benchmark item."""
     docs = read_raw_table(spark, root, "documents").select("doc_id", "text")
     return mark_contamination(docs, read_raw_table(spark, root, "benchmark")).drop("text")
+
+
+def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every 64-component vector, after five rounds over 40 centroids."""
+    return cluster_vectors(read_raw_table(spark, root, "embeddings")).withColumn(
+        "centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def tokenize_documents(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Digests of every document's byte-pair tokens and of the text decoded from them.
+
+    ``vocabulary`` is the path of a vocabulary file, by default
+    ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    pairs = read_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = encode_texts(read_raw_table(spark, root, "documents").select("doc_id", "text"), pairs)
+    decoded = add_token_digest(decode_tokens(encoded.drop("text"), pairs), digest="ids_sha256")
+    return decoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def rank_benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return rank_documents(read_raw_table(spark, root, "documents"), read_raw_table(spark, root, "benchmark"))
