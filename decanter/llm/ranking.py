@@ -139,16 +139,18 @@ def _rank_part(docs: DataFrame, items: DataFrame, k: int) -> DataFrame:
     vectors = vectors.where((F.size("terms") > 0) & F.col("doc_id").isNotNull()).mapInArrow(
         lambda b: _add_impacts(b, weights, total, words), "doc_id long, terms array<long>, impacts array<long>, norm double")
 
-    def search(part: DataFrame, floors: dict[int, int]) -> DataFrame:
-        return part.mapInArrow(lambda b: _search(b, texts, weights, k, floors), "item long, doc_id long, score long")
+    best = Window.partitionBy("item").orderBy(F.desc("score"), "doc_id")
+
+    def best_of(part: DataFrame, floors: dict[int, int]) -> DataFrame:
+        found = part.mapInArrow(lambda b: _search(b, texts, weights, k, floors), "item long, doc_id long, score long")
+        return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
-    longest = search(vectors.orderBy(F.desc("norm")).limit(HEAD_ROWS), {})
-    least = longest.groupBy("item").agg(F.min("score"), F.count("*")).collect()
-    floors = {item: score for item, score, n in least if n == k}
+    long = vectors.agg(F.percentile_approx("norm", max(0.0, 1 - HEAD_ROWS / max(1, total)))).first()[0]
+    longest = vectors.where(F.col("norm") >= F.lit(long)).sortWithinPartitions(F.desc("norm"))
+    floors = {r.item: r.score for r in best_of(longest, {}).where(F.col("rank") == k).collect()}
     # Copies have equal lengths, so their ids spread them over partitions.
     by_length = vectors.repartitionByRange(shuffle_partitions(spark), F.desc("norm"), F.xxhash64("doc_id")).sortWithinPartitions(F.desc("norm"))
-    best = Window.partitionBy("item").orderBy(F.desc("score"), "doc_id")
-    ranked = search(by_length, floors).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    ranked = best_of(by_length, floors)
     names = spark.createDataFrame([(i, r.item_id) for i, r in enumerate(rows)], f"item long, item_id {items.schema['item_id'].dataType.simpleString()}")
     return ranked.join(F.broadcast(names), "item").select("item_id", "rank", "doc_id", "score")
 
