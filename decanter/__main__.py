@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m decanter JOB ROOT [--out FOLDER] [--rows N]
+    python -m decanter JOB ROOT [--warehouse FOLDER] [--input-folder FOLDER] [--out FOLDER] [--rows N]
 
 JOB is the name of a function in ``decanter.jobs`` (for example
 ``quarterly_profit_report``), ROOT the folder holding the tables.  With
@@ -15,10 +15,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from decanter.jobs import analysis, files, loads, staging, warehouse
+from decanter.jobs import analysis, files, loads, staging, upkeep, warehouse
 from decanter.session import configure, ship_package
 
-MODULES = (staging, warehouse, loads, files, analysis)
+MODULES = (staging, warehouse, loads, files, analysis, upkeep)
 
 
 def find_job(name: str):
@@ -35,10 +35,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("root")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--rows", type=int, default=20, help="rows to print when not writing")
+    parser.add_argument("--warehouse", help="folder of the warehouse that upkeep jobs go on from")
+    parser.add_argument("--input-folder", help="folder of new sales files for upkeep jobs")
     args = parser.parse_args(argv)
+    named = {k: v for k, v in {"warehouse": args.warehouse, "input_folder": args.input_folder}.items() if v}
     spark = configure(SparkSession.builder.appName(f"decanter-{args.job}").getOrCreate())
     ship_package(spark)
-    result = find_job(args.job)(spark, args.root)
+    result = find_job(args.job)(spark, args.root, **named)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

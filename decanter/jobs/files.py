@@ -7,8 +7,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from decanter.jobs.common import ts_literal
+from decanter.jobs.common import dims, ts_literal
 from decanter.jobs.loads import seeded_warehouse
+from decanter.operators.reports import flat_sales
 from decanter.plans import ingest as I
 from decanter.schemas import TABLES
 from decanter.session import new_work_dir
@@ -64,6 +65,13 @@ def cluster_facts_by_keys(spark: SparkSession, root: str) -> DataFrame:
     return X.cluster_facts(read_table(spark, root, "sales_fact"), folder)
 
 
+def dashboard_sales_table(spark: SparkSession, root: str) -> DataFrame:
+    """The flat sales table of a dashboard, written and read back: every fact with its dimension attributes."""
+    folder = os.path.join(new_work_dir(spark, "dashboard"), "sales")
+    flat_sales(read_table(spark, root, "sales_fact"), read_table(spark, root, "date_dim"), dims(spark, root)).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def create_warehouse_tables(spark: SparkSession, root: str) -> DataFrame:
     """Create empty warehouse tables (replacing any) and list their columns as created.
 

@@ -145,3 +145,16 @@ def vendor_share_by_county(facts: DataFrame, store_dim: DataFrame, vendor_dim: D
     return per_vendor.select(
         "county", "vendor_no", "revenue",
         F.when(county_total != 0, F.col("revenue").cast("double") / county_total.cast("double")).alias("share"))
+
+
+def flat_sales(facts: DataFrame, date_dim: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """One row per fact with the attributes of the dimension versions it points to, null where none matches."""
+    dates = unique_dates(date_dim).select("date_key", F.col("date").alias("sale_date"), "year", "quarter", "month", "weekday")
+    flat = with_dimension(facts, dates, "date_key", dates.columns[1:])
+    flat = with_dimension(flat, dims["store"], "store_key", ["city", "county"])
+    flat = with_dimension(flat, dims["item"], "item_key", ["itemno", "im_desc", "category_name"])
+    flat = with_dimension(flat, dims["vendor"], "vendor_key", ["vendor_no", "vendor_name"])
+    return flat.select(
+        "sales_key", "sale_date", "year", "quarter", "month", "weekday", "store", "city", "county", "itemno", "im_desc",
+        "category_name", "vendor_no", "vendor_name", "revenue", "cost", "profit", F.col("total_bottles_sold").alias("bottles"),
+        F.col("total_volume_sold_in_liters").alias("liters"))

@@ -9,11 +9,13 @@ Layout under ``root``::
     quarantine/batch=<id>/       rejected lines of load <id>, with reasons
     load_intents/batch=<id>/     batch id, run time and mark, written first
     load_runs/batch=<id>/        run record with counters, written last
+    replaced_<table>/run=<id>/   a whole table rewritten by a correction
+    replacements/run=<id>/       the tables a correction replaced, written last
 
 Every write replaces only its own run's folder, so a retry of a run that
 stopped between writes rewrites the same folders and then commits.  Readers
 see only committed runs: a load is committed once its run record exists, an
-ingest once its ledger rows exist.  A read-only ``seed`` folder of tables may
+ingest once its ledger rows exist, a correction once its record exists.  A read-only ``seed`` folder of tables may
 hold the state before the first run; it is read, never written.
 
 Parquet has no MERGE or in-place delete, which is why dimensions are kept as
@@ -29,8 +31,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decanter.schemas import DATE_DIM, FILE_LEDGER, ITEM_DIM, SALES_FACT, STAGED_LINES, STORE_DIM, VENDOR_DIM
-from decanter.sources.tables import read_table
+from decanter.schemas import DATE_DIM, FILE_LEDGER, ITEM_DIM, SALES_FACT, STAGED_LINES, STORE_DIM, TABLES, VENDOR_DIM
+from decanter.sources.files import MissingColumnsError
+from decanter.sources.tables import read_raw_table, read_table
 
 DIMENSIONS = {"date": DATE_DIM, "store": STORE_DIM, "item": ITEM_DIM, "vendor": VENDOR_DIM}
 
@@ -50,6 +53,7 @@ class Warehouse:
         self._intents: list[dict] | None = None
         self._seed_mark: tuple | None = None
         self._ingests: list[str] | None = None
+        self._replacements: dict[str, tuple[int, set[str]]] | None = None
 
     # ------------------------------------------------------------ paths
     def path(self, *parts: str) -> str:
@@ -67,6 +71,10 @@ class Warehouse:
         if self.seed is None or (self.seed_tables is not None and name not in self.seed_tables):
             return None
         try:
+            if name in ("staged_lines", "sales_fact"):
+                missing = set(TABLES[name].names) - set(read_raw_table(self.spark, self.seed, name).columns)
+                if missing:
+                    raise MissingColumnsError(f"{name} has no column {', '.join(sorted(missing))}")
             return read_table(self.spark, self.seed, name)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err):
@@ -109,17 +117,31 @@ class Warehouse:
                 {r[0] for r in ledger.select("ingest").distinct().collect()})
         return self._ingests
 
+    def replacements(self) -> dict[str, tuple[int, set[str]]]:
+        """Table -> the latest correction that replaced it and the loads or ingests it holds."""
+        if self._replacements is None:
+            records = self._read(self.path("replacements"))
+            rows = [] if records is None else records.orderBy("run").collect()  # a row for each replaced table
+            self._replacements = {r["table"]: (r["run"], set(r["holds"])) for r in rows}
+        return self._replacements
+
+    def _base(self, table: str) -> tuple[DataFrame | None, set[str]]:
+        """What runs add to: the latest replacement with the runs it holds, else the seed."""
+        if table not in self.replacements():
+            return self._seed(table), set()
+        run, holds = self.replacements()[table]
+        return self.spark.read.parquet(self.path(f"replaced_{table}", f"run={run}")), holds
+
     # ------------------------------------------------------------ current state
     def dimension(self, name: str) -> DataFrame:
-        """The latest committed snapshot of a dimension (else the seed, else empty)."""
+        """The latest committed snapshot or replacement of a dimension (else the seed, else empty)."""
         schema = DIMENSIONS[name]
-        loads = self.committed_loads()
-        for batch in reversed(loads):
+        base, holds = self._base(f"{name}_dim")
+        for batch in reversed([b for b in self.committed_loads() if str(b) not in holds]):
             snap = self._read(self.path(f"{name}_dim", f"batch={batch}"))
             if snap is not None:
                 return snap.select(*schema.names)
-        seeded = self._seed(f"{name}_dim")
-        return seeded if seeded is not None else self._empty(schema)
+        return base if base is not None else self._empty(schema)
 
     def latest_load_time(self) -> dt.datetime | None:
         """The newest fact load time: from the run records of committed loads
@@ -139,12 +161,10 @@ class Warehouse:
         return max(stamps) if stamps else None
 
     def facts(self) -> DataFrame:
-        """Seed facts plus the facts of every committed load."""
-        parts = []
-        seeded = self._seed("sales_fact")
-        if seeded is not None:
-            parts.append(seeded)
-        loads = self.committed_loads()
+        """Seed or replaced facts plus the facts of every load committed since."""
+        base, holds = self._base("sales_fact")
+        parts = [] if base is None else [base]
+        loads = [b for b in self.committed_loads() if str(b) not in holds]
         appended = self._read(self.path("sales_fact"))
         if appended is not None and loads:
             parts.append(appended.filter(F.col("batch").isin(loads)).select(*SALES_FACT.names))
@@ -171,12 +191,10 @@ class Warehouse:
         return df.select(*SALES_FACT.names) if df is not None else self._empty(SALES_FACT)
 
     def staged(self) -> DataFrame:
-        """Seed staged lines plus the lines of every committed ingest."""
-        parts = []
-        seeded = self._seed("staged_lines")
-        if seeded is not None:
-            parts.append(seeded)
-        ingests = self.committed_ingests()
+        """Seed or replaced staged lines plus the lines of every ingest committed since."""
+        base, holds = self._base("staged_lines")
+        parts = [] if base is None else [base]
+        ingests = [i for i in self.committed_ingests() if str(i) not in holds]
         appended = self._read(self.path("staged_lines"))
         if appended is not None and ingests:
             parts.append(appended.filter(F.col("ingest").isin(ingests)).select(*STAGED_LINES.names))
@@ -217,9 +235,26 @@ class Warehouse:
             self._ingests = None
         return self.spark.read.parquet(target)
 
+    def next_replacement(self) -> int:
+        """Number of the next correction; the same until one is committed."""
+        return max((run for run, _ in self.replacements().values()), default=0) + 1
+
+    def replace_tables(self, tables: dict[str, DataFrame]) -> None:
+        """Replace whole tables together; readers see all of them replaced or none.
+
+        ``tables`` maps ``sales_fact``, ``staged_lines`` or a dimension such as
+        ``store_dim`` to its new rows.  Loads and ingests committed later add to them.
+        """
+        run, rows = self.next_replacement(), []
+        for name, df in tables.items():
+            self.write(df, f"replaced_{name}", f"run={run}")
+            runs = self.committed_ingests() if name == "staged_lines" else self.committed_loads()
+            rows.append((name, [str(r) for r in runs]))
+        self.write(self.spark.createDataFrame(rows, "table string, holds array<string>"), "replacements", f"run={run}")
+        self._replacements = None
+
     def create_tables(self) -> None:
         """Create empty staging, ledger, dimension and fact tables, replacing existing ones."""
-        from decanter.schemas import TABLES
         for name, schema in TABLES.items():
             if name in ("landed_lines", "landed_files"):
                 continue

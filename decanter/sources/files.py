@@ -125,7 +125,8 @@ def _by_header(spark: SparkSession, paths: list[str], folder: str) -> dict[str,
     return groups
 
 
-def read_csv_lines(spark: SparkSession, paths: list[str], folder: str) -> DataFrame:
+def read_csv_lines(spark: SparkSession, paths: list[str], folder: str,
+                   required: list[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Read headered sales CSV files as text, bound by header name.
 
     Returns ``path`` (relative like the listing), ``line_id`` and the 24 raw
@@ -133,7 +134,7 @@ def read_csv_lines(spark: SparkSession, paths: list[str], folder: str) -> DataFr
     files do) keeps it; otherwise the id is a stable hash of the path and the
     line's position in its file, whatever else is read with it.  ``multiLine``
     honours quoted line breaks, which keeps each file in one task.  Optional
-    columns may be absent and are null then; without one that every line needs,
+    columns may be absent and are null then; without one of the ``required``,
     :class:`MissingColumnsError` is raised.
     """
     cols = ", ".join(f"{c} string" for c in RAW_COLUMNS)
@@ -144,7 +145,7 @@ def read_csv_lines(spark: SparkSession, paths: list[str], folder: str) -> DataFr
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .option("mode", "PERMISSIVE").schema(StructType([StructField(n, StringType()) for n in names]))
                .csv([_exact(p) for p in group]))
-        missing = [c for c in REQUIRED_COLUMNS if c not in raw.columns]
+        missing = [c for c in required if c not in raw.columns]
         if missing:
             raise MissingColumnsError(f"{group[0]} has no column {', '.join(missing)}")
         lines = raw.withColumns({
@@ -159,6 +160,14 @@ def read_csv_lines(spark: SparkSession, paths: list[str], folder: str) -> DataFr
     return out
 
 
-def leading_columns(df: DataFrame, n: int = len(RAW_COLUMNS)) -> DataFrame:
-    """Only the first ``n`` columns of a file read by header (extra trailing columns dropped)."""
-    return df.select(*df.columns[:n])
+def read_leading_columns(spark: SparkSession, path: str | list[str], columns: list[str] = RAW_COLUMNS) -> DataFrame:
+    """The first columns of headered CSV files as text, named ``columns`` whatever their headers say.
+
+    Further columns may differ from file to file in number, name and content.
+    Empty fields and missing-value tokens become null; other text stays as written.
+    """
+    lines = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+             .option("enforceSchema", True).option("recursiveFileLookup", True)
+             .schema(StructType([StructField(c, StringType()) for c in columns])).csv(path))
+    return lines.select(*[null_if_token(c).alias(c) for c in columns])
