@@ -11,7 +11,7 @@ from decanter.jobs.common import dims, ts_literal
 from decanter.jobs.loads import seeded_warehouse
 from decanter.operators.reports import flat_sales
 from decanter.plans import ingest as I
-from decanter.schemas import TABLES
+from decanter.plans.warehouse import DIMENSIONS
 from decanter.session import new_work_dir
 from decanter.sources import export as X
 from decanter.sources import files as FS
@@ -73,18 +73,10 @@ def dashboard_sales_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def create_warehouse_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Create empty warehouse tables (replacing any) and list their columns as created.
-
-    ``root`` is not read: the tables are created from their declared schemas
-    in a fresh warehouse folder.
-    """
-    from decanter.plans.warehouse import Warehouse
-    wh = Warehouse(spark, new_work_dir(spark, "create"))
+    """Columns of the empty tables that replace those of a warehouse started from ``root``."""
+    wh = seeded_warehouse(spark, root, "create")
     wh.create_tables()
-    rows = []
-    for name in TABLES:
-        if name in ("landed_lines", "landed_files"):
-            continue
-        created = spark.read.parquet(wh.path("tables", f"{name}.parquet"))
-        rows += [(name, i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(created.schema.fields)]
+    tables = {"staged_lines": wh.staged(), "file_ledger": wh.ledger(), "sales_fact": wh.facts(),
+              **{f"{name}_dim": wh.dimension(name) for name in DIMENSIONS}}
+    rows = [(name, i, f.name, f.dataType.simpleString()) for name, df in tables.items() for i, f in enumerate(df.schema.fields, 1)]
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")

@@ -101,11 +101,6 @@ def build_sales_facts(spark: SparkSession, root: str, run_time: dt.datetime | No
                           ts_literal(t))
 
 
-def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Clean lines that cannot become facts, with their sorted reasons."""
-    return FX.quarantine(clean(spark, root), dims(spark, root), read_table(spark, root, "date_dim"))
-
-
 def lookup_fanout_check(spark: SparkSession, root: str) -> DataFrame:
     """Natural keys of the batch whose dimension holds several active versions, with line counts."""
     return FX.fanout_keys(clean(spark, root), dims(spark, root))

@@ -153,8 +153,9 @@ def scd2_update(dim: DataFrame, incoming: DataFrame, spec: DimensionSpec, as_of:
     The current rows and the incoming rows (one per key) are unioned and
     decided together with aggregates over a window per natural key, so the
     update costs one exchange of dimension-sized data.  New surrogate keys
-    hash (natural key, version number), where the version number counts the
-    key's existing rows, so a retry produces equal keys.  Re-applying the
+    hash natural key, version number and start date, where the version number
+    counts the key's existing rows, so a retry produces equal keys, and the key
+    of a version removed earlier is not given out again.  Re-applying the
     same batch changes nothing.  When an ``observation`` is given it collects
     ``inserted`` (new keys) and ``changed`` (keys given a new version) while
     the result is written, without a separate job.
@@ -199,7 +200,7 @@ def scd2_update(dim: DataFrame, incoming: DataFrame, spec: DimensionSpec, as_of:
                                 F.count(F.when(F.col("__active_rows") == 0, 1)).alias("inserted"),
                                 F.count(F.when(F.col("__active_rows") > 0, 1)).alias("changed"))
     opened = opened.withColumns({
-        spec.surrogate: hash_key(key, F.col("__versions") + 1, tag=spec.name),
+        spec.surrogate: hash_key(key, F.col("__versions") + 1, as_of, tag=spec.name),
         "start_date": as_of, "end_date": F.lit(None).cast("date"), "is_active": F.lit(True),
     })
     return kept.select(*spec.columns).unionByName(opened.select(*spec.columns))
@@ -227,7 +228,7 @@ def add_missing_stores(clean: DataFrame, store_dim: DataFrame, as_of: Column) ->
     versions = store_dim.groupBy("store_id").agg(F.count(F.lit(1)).alias("__versions"))
     missing = wanted.join(active, "store_id", "left_anti").join(versions, "store_id", "left")
     return missing.select(
-        hash_key("store_id", F.coalesce(F.col("__versions"), F.lit(0)) + 1, tag="store").alias("store_key"),
+        hash_key("store_id", F.coalesce(F.col("__versions"), F.lit(0)) + 1, as_of, tag="store").alias("store_key"),
         "store_id", *[F.lit(UNKNOWN).alias(c) for c in STORE.tracked],
         as_of.alias("start_date"), F.lit(None).cast("date").alias("end_date"), F.lit(True).alias("is_active"),
     )
@@ -273,7 +274,7 @@ def scd2_history(incoming_runs: DataFrame, spec: DimensionSpec, run_date: str =
         "end_date": F.lead(run_date).over(wv),
     })
     return versions.select(
-        hash_key(key, "__version", tag=spec.name).alias(spec.surrogate), key,
+        hash_key(key, "__version", run_date, tag=spec.name).alias(spec.surrogate), key,
         *spec.untracked, *spec.tracked,
         F.col(run_date).alias("start_date"), F.col("end_date"),
         F.col("end_date").isNull().alias("is_active"),

@@ -129,12 +129,6 @@ def build_facts(clean: DataFrame, dims: dict[str, DataFrame], date_dim: DataFram
     return to_facts(measured_lines(clean, dims, date_dim), run_time)
 
 
-def quarantine(clean: DataFrame, dims: dict[str, DataFrame], date_dim: DataFrame) -> DataFrame:
-    """line_id and sorted reasons of clean lines that cannot become facts; store 10.5 is not store 10."""
-    measured = measured_lines(clean, dims, date_dim, store_rule="whole")
-    return measured.filter(F.size("reasons") > 0).select("line_id", "reasons")
-
-
 def fanout_keys(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Natural keys of dated clean lines whose dimension holds two or more active versions."""
     dated = clean.filter(F.col("date").isNotNull()).withColumn("store_id", whole_number("store"))
@@ -169,19 +163,3 @@ def distinct_batch_keys(clean: DataFrame) -> DataFrame:
     )
     exploded = clean.select(F.inline(kinds)).filter(F.col("value").isNotNull())
     return exploded.groupBy("kind", "value").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
-
-
-def split_star(clean: DataFrame) -> dict[str, DataFrame]:
-    """The five projections a batch feeds: dates, stores, items, vendors and sales lines.
-
-    Callers that use several of them should persist ``clean`` first (or read
-    it from storage) so the batch is computed once.
-    """
-    return {
-        "dates": clean.select("date").filter(F.col("date").isNotNull()).distinct(),
-        "stores": clean.select("store", "address", "city", "zipcode", "county_number", "county"),
-        "items": clean.select("itemno", "im_desc", "category", "category_name", "pack", "bottle_volume_ml",
-                              "state_bottle_cost", "state_bottle_retail"),
-        "vendors": clean.select("vendor_no", "vendor_name"),
-        "sales": sales_measures(clean),
-    }

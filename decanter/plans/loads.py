@@ -22,7 +22,7 @@ from decanter.jobs.common import date_literal, ts_literal
 from decanter.operators import cleaning
 from decanter.operators import dimensions as D
 from decanter.operators import facts as FX
-from decanter.plans.warehouse import EPOCH_MARK, Warehouse
+from decanter.plans.warehouse import EPOCH_MARK, WAREHOUSE_TABLES, Warehouse
 from decanter.schemas import FACT_COLUMNS
 from decanter.sources.tables import spread_if_few_splits
 
@@ -64,6 +64,8 @@ class LoadRun:
     until: dt.datetime | None = None
     strict: bool = False
     pending: int | None = None
+    update_dimensions: bool = True
+    store_rule: str = "truncate"
 
     def __post_init__(self) -> None:
         self.metrics: dict[str, int] = {}
@@ -134,6 +136,9 @@ class LoadRun:
         The four snapshots are independent dimension-sized jobs, so they are
         submitted together from a small thread pool and run side by side.
         """
+        if not self.update_dimensions:
+            self.metrics.update({c: 0 for c in COUNTERS if c.endswith(("_inserted", "_changed"))})
+            return {name: self.wh.write(self.wh.dimension(name), *self._folder(f"{name}_dim")) for name in ("date", *D.SPECS)}
         clean = self.clean()
         wh = self.wh
 
@@ -176,7 +181,7 @@ class LoadRun:
         dims = self.written_dimensions()
         obs = Observation()
         sizes = {n: self.metrics.get(f"{n}_rows") for n in ("date", "store", "item", "vendor")}
-        measured = FX.measured_lines(self.clean(), dims, dims["date"], known_rows=sizes).observe(
+        measured = FX.measured_lines(self.clean(), dims, dims["date"], known_rows=sizes, store_rule=self.store_rule).observe(
             obs, F.count(F.when(F.col("date").isNull(), 1)).alias("undated"),
             F.count(F.when(F.col("date").isNotNull() & (F.size("reasons") > 0), 1)).alias("rejected"),
             F.count(F.when(F.col("date").isNotNull() & (F.size("reasons") == 0), 1)).alias("loaded"))
@@ -278,7 +283,7 @@ def resume_load(wh: Warehouse) -> DataFrame:
 
 def initial_load(wh: Warehouse, run_time: dt.datetime | None = None) -> DataFrame:
     """First load into an empty warehouse: create the tables, then load every staged line."""
-    wh.create_tables()
+    wh.create_tables([t for t in WAREHOUSE_TABLES if t not in ("staged_lines", "file_ledger")])
     return incremental_load(wh, run_time)
 
 

@@ -33,10 +33,12 @@ from pyspark.sql import functions as F
 
 from decanter.schemas import DATE_DIM, FILE_LEDGER, ITEM_DIM, SALES_FACT, STAGED_LINES, STORE_DIM, TABLES, VENDOR_DIM
 from decanter.sources.files import MissingColumnsError
-from decanter.sources.tables import read_raw_table, read_table
+from decanter.sources.tables import read_raw_table, read_table, table_path
 
 DIMENSIONS = {"date": DATE_DIM, "store": STORE_DIM, "item": ITEM_DIM, "vendor": VENDOR_DIM}
 
+WAREHOUSE_TABLES = ["staged_lines", "file_ledger", *(f"{name}_dim" for name in DIMENSIONS), "sales_fact"]
+
 EPOCH_MARK = dt.datetime(1900, 1, 1)
 
 
@@ -201,13 +203,11 @@ class Warehouse:
         return _union(parts) if parts else self._empty(STAGED_LINES)
 
     def ledger(self) -> DataFrame:
-        parts = []
-        seeded = self._seed("file_ledger")
-        if seeded is not None:
-            parts.append(seeded)
+        base, holds = self._base("file_ledger")
+        parts = [] if base is None else [base]
         appended = self._read(self.path("file_ledger"))
         if appended is not None:
-            parts.append(appended.select(*FILE_LEDGER.names))
+            parts.append(appended.filter(~F.col("ingest").isin(list(holds))).select(*FILE_LEDGER.names))
         return _union(parts) if parts else self._empty(FILE_LEDGER)
 
     def quarantine(self, batch: int) -> DataFrame | None:
@@ -239,26 +239,38 @@ class Warehouse:
         """Number of the next correction; the same until one is committed."""
         return max((run for run, _ in self.replacements().values()), default=0) + 1
 
-    def replace_tables(self, tables: dict[str, DataFrame]) -> None:
-        """Replace whole tables together; readers see all of them replaced or none.
+    def write_replacement(self, name: str, df: DataFrame) -> str:
+        """Write the new rows of a whole table, which readers see once they are committed; returns their folder."""
+        parts = f"replaced_{name}", f"run={self.next_replacement()}"
+        self.write(df, *parts)
+        return self.path(*parts)
+
+    def commit_replacements(self, names: list[str]) -> None:
+        """Let readers see the written replacements of ``names``, all at once; runs committed later add to them."""
+        staging = ("staged_lines", "file_ledger")
+        rows = [(n, [str(r) for r in (self.committed_ingests() if n in staging else self.committed_loads())]) for n in names]
+        self.write(self.spark.createDataFrame(rows, "table string, holds array<string>"),
+                   "replacements", f"run={self.next_replacement()}")
+        self._replacements = None
 
-        ``tables`` maps ``sales_fact``, ``staged_lines`` or a dimension such as
-        ``store_dim`` to its new rows.  Loads and ingests committed later add to them.
-        """
-        run, rows = self.next_replacement(), []
+    def replace_tables(self, tables: dict[str, DataFrame]) -> None:
+        """Replace whole tables together, given by name (``sales_fact``, ``store_dim``); readers see all replaced or none."""
         for name, df in tables.items():
-            self.write(df, f"replaced_{name}", f"run={run}")
-            runs = self.committed_ingests() if name == "staged_lines" else self.committed_loads()
-            rows.append((name, [str(r) for r in runs]))
-        self.write(self.spark.createDataFrame(rows, "table string, holds array<string>"), "replacements", f"run={run}")
-        self._replacements = None
+            self.write_replacement(name, df)
+        self.commit_replacements(list(tables))
 
-    def create_tables(self) -> None:
-        """Create empty staging, ledger, dimension and fact tables, replacing existing ones."""
-        for name, schema in TABLES.items():
-            if name in ("landed_lines", "landed_files"):
-                continue
-            self._empty(schema).write.mode("overwrite").parquet(self.path("tables", f"{name}.parquet"))
+    def fact_folders(self) -> list[str]:
+        """Where the current facts lie: the seed or replacement, and every load committed since."""
+        base, holds = self._base("sales_fact")
+        if "sales_fact" in self.replacements():
+            folders = [self.path("replaced_sales_fact", f"run={self.replacements()['sales_fact'][0]}")]
+        else:
+            folders = [] if base is None else [table_path(self.seed, "sales_fact")]
+        return folders + [self.path("sales_fact", f"batch={b}") for b in self.committed_loads() if str(b) not in holds]
+
+    def create_tables(self, names: list[str] | None = None) -> None:
+        """Create empty warehouse tables, replacing existing ones, for later runs to add to."""
+        self.replace_tables({name: self._empty(TABLES[name]) for name in names or WAREHOUSE_TABLES})
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -12,14 +12,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from decanter.__main__ import main
-from decanter.jobs import upkeep
+from decanter.functions import whole_number
+from decanter.jobs import loads, upkeep
 from decanter.jobs.loads import seeded_warehouse
+from decanter.operators.cleaning import clean_lines
+from decanter.operators.dimensions import STORE, scd2_update
+from decanter.operators.quality import validity_problems
 from decanter.plans import corrections as C
 from decanter.plans import loads as L
 from decanter.plans.ingest import folder_source, ingest
 from decanter.plans.refresh import refresh
 from decanter.plans.warehouse import Warehouse
-from decanter.schemas import RAW_COLUMNS
+from decanter.schemas import RAW_COLUMNS, STAGING_ORDER, STORE_DIM
 from decanter.sources.files import MissingColumnsError, read_leading_columns
 from decanter.sources.tables import read_table
 from tests.test_ingest_files import LINE, write_csv
@@ -205,3 +209,60 @@ def test_a_plain_session_needs_no_checkpoint_folder(sf001):
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     found = subprocess.run([sys.executable, "-c", code, sf001], cwd=root, capture_output=True, text=True)
     assert found.stdout.startswith("facts "), found.stderr[-2000:]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_backdated_changes_equal_a_plain_version(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    wh = seeded_warehouse(spark, root, "backdated")
+    tracked = STORE.tracked
+    versions = {}
+    for r in wh.dimension("store").collect():
+        versions.setdefault(r.store_id, []).append(r.asDict() | {"old": True})
+    broken = {int(r.natural_key) for r in validity_problems(wh.dimension("store"), STORE).collect() if r.problem in ("overlap", "inverted")}
+    lines = clean_lines(wh.staged()).withColumn("store_id", whole_number("store")).where("store_id is not null and date is not null")
+    first = {}
+    for r in lines.select("store_id", "date", *STAGING_ORDER, *tracked).collect():
+        if r.store_id not in first or r[1:5] < first[r.store_id][1:5]:
+            first[r.store_id] = r
+    for store, line in first.items():
+        if store in broken:
+            continue
+        own, on, new = versions.setdefault(store, []), line.date, {c: line[c] for c in tracked}
+        valid = next((v for v in own if v["start_date"] <= on and (v["end_date"] is None or on < v["end_date"])), None)
+        later = min((v["start_date"] for v in own if v["start_date"] > on), default=None)
+        if valid is None:
+            own.append(new | {"start_date": on, "end_date": later, "is_active": later is None})
+        elif {c: valid[c] for c in tracked} != new:
+            if valid["start_date"] == on:
+                valid.update(new)
+            else:
+                own.append(new | {"start_date": on, "end_date": valid["end_date"], "is_active": valid["is_active"]})
+                valid.update(end_date=on, is_active=False)
+    found = C.apply_backdated_store_changes(wh).collect()
+    columns = [*tracked, "start_date", "end_date", "is_active"]
+    plain = Counter((s, v["store_key"] if "old" in v else None, *(v[c] for c in columns)) for s, own in versions.items() for v in own)
+    old = {v["store_key"] for own in versions.values() for v in own if "old" in v}
+    assert Counter((r.store_id, r.store_key if r.store_key in old else None, *(r[c] for c in columns)) for r in found) == plain
+    assert sum(plain.values()) > len(old) and len({r.store_key for r in found}) == len(found)
+    again = Warehouse(spark, wh.root, seed=root)
+    assert sorted(C.apply_backdated_store_changes(again).collect(), key=str) == sorted(found, key=str) and again.next_replacement() == 2
+
+
+def test_lines_that_cannot_load_are_set_aside_or_stop_the_load(spark, sf001):
+    rejected = loads.quarantine_bad_lines(spark, sf001)
+    assert rejected.count() > 0
+    with pytest.raises(L.RejectedLinesError):
+        loads.quarantine_bad_lines(spark, sf001, strict=True)
+
+
+def test_keys_of_removed_versions_are_not_given_out_again(spark):
+    def update(dim, city, day):
+        store = spark.createDataFrame([(1, *[city] * 5)], ["store_id", *STORE.tracked])
+        return scd2_update(dim, store, STORE, F.lit(day).cast("date"))
+
+    empty = spark.createDataFrame([], STORE_DIM)
+    two = update(update(empty, "Ames", dt.date(2024, 1, 1)), "Boone", dt.date(2024, 2, 1))
+    removed = two.where("city = 'Boone'").first().store_key
+    three = update(two.where("city <> 'Boone'"), "Clive", dt.date(2024, 3, 1))
+    assert three.count() == 2 and removed not in {r.store_key for r in three.collect()}
