@@ -48,12 +48,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+# Work folders made by this process, oldest first.
+WORK_DIRS: list[str] = []
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`new_work_dir` made in this process; any other is an error."""
+    WORK_DIRS.remove(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job's outputs."""
     root = checkpoint_root(spark)
     path = os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
+    WORK_DIRS.append(path)
     return path
 
 
