@@ -18,7 +18,7 @@ from decanter.llm.sharding import assign_shards
 from decanter.llm.similar_documents import similar_documents
 from decanter.llm.similar_lines import drop_repeated_lines
 from decanter.llm.tokens import add_token_digest, decode_tokens, encode_texts, read_vocabulary
-from decanter.llm.toxicity import score_toxicity, train_toxicity
+from decanter.llm.toxicity import labelled_sample, score_toxicity, train_toxicity
 from decanter.llm.url_rules import judge_urls
 from decanter.session import new_work_dir
 from decanter.sources.tables import read_raw_table
@@ -70,7 +70,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of four of five folds."""
     docs = read_raw_table(spark, root, "documents").select("doc_id", "text")
     labels = read_raw_table(spark, root, "labels").select("doc_id", "toxic")
-    model = train_toxicity(docs.where(_fold(5) != 0).join(labels, "doc_id"))
+    model = train_toxicity(labelled_sample(docs.where(_fold(5) != 0), labels))
     return score_toxicity(docs.select("doc_id", "text", (_fold(5) == 0).alias("held_out")), model).drop("text")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from decanter.operators.joins import broadcast_if_small
+from decanter.session import checkpoint_root
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents of a source are laid out by hash in cells, so that running totals
@@ -73,6 +74,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame | None = None, cycle: tuple[flo
         "source_key": F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit("~null")),
         "size": word_count(text),
         "__order": F.xxhash64(key, text)})
+    checkpoint_root(docs.sparkSession)
     sizes = rows.groupBy("source_key").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows")).checkpoint()
     total, most = sizes.agg(F.sum("source_size"), F.max("rows")).first()
     total, most = total or 0, most or 0

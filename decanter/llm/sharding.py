@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from decanter.operators.joins import broadcast_if_small
+from decanter.session import checkpoint_root
 
 HASH_BITS = 62
 # Directory bits beyond those that an even spread would need, and bits added
@@ -48,6 +49,7 @@ def assign_shards(docs: DataFrame, limit_bytes: int, text: str = "text",
     shard exceed it.  Null keys hash by the remaining keys.  An empty table
     gives an empty result; input columns of the added names are replaced.
     """
+    checkpoint_root(docs.sparkSession)
     plain = docs.drop("shard", "shard_depth", "shard_bytes", "shard_docs")
     rows = plain.withColumns({
         "__hash": F.shiftrightunsigned(F.xxhash64(*keys), 64 - HASH_BITS),

@@ -13,11 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from decanter.llm.hashing import mix
-from decanter.session import ship_package
+from decanter.session import checkpoint_root, ship_package
 
 GRAM_LENGTHS = (4, 5)
 BLOCK_CHARS = 1 << 20
@@ -112,6 +112,28 @@ def _fit_logistic(found: list[np.ndarray], toxic: np.ndarray, ratios: np.ndarray
     return coef * ratios, base
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """``text, toxic`` of at most ``TRAINING_DOCS`` distinct labelled texts, chosen by hash.
+
+    ``labels`` has the key and ``toxic``.  Ids and hashes of the texts are
+    joined and sampled first; only then are the chosen texts read.
+    """
+    known = labels.where(F.col("toxic").isin(0, 1)).select(key, F.col("toxic").cast("int").alias("toxic"))
+    hashed = docs.where(F.col(text).rlike(r"\S")).select(key, F.xxhash64(text).alias("hash"))
+    rows = hashed.join(known, key).groupBy("hash", "toxic").agg(F.min(key).alias(key)).withColumn("hash", F.xxhash64("hash", "toxic"))
+    checkpoint_root(docs.sparkSession)
+    rows = rows.checkpoint()
+    chosen = rows.where(_sampled(rows.count())).select(key, "toxic")
+    return docs.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key).select("text", "toxic")
+
+
+def _sampled(count: int) -> Column:
+    """Whether a row's ``hash`` is among those learned from, of ``count`` in all."""
+    # Six standard deviations below the bound, so that chance does not exceed it.
+    share = 1.0 if count <= TRAINING_DOCS else (TRAINING_DOCS - 6 * TRAINING_DOCS ** 0.5) / count
+    return F.pmod("hash", F.lit(1 << 40)) < int(share * (1 << 40))
+
+
 def train_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Learn from ``text, toxic`` (0 or 1); other labels and null or blank texts are left out.
 
@@ -124,9 +146,8 @@ def train_toxicity(labelled: DataFrame) -> ToxicityModel:
     count = rows.select("hash").distinct().count()
     if not count:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -np.inf)
-    # Six standard deviations below the bound, so that chance does not exceed it.
-    share = 1.0 if count <= TRAINING_DOCS else (TRAINING_DOCS - 6 * TRAINING_DOCS ** 0.5) / count
-    sample = rows.where(F.pmod("hash", F.lit(1 << 40)) < int(share * (1 << 40))).select("text", "toxic").distinct().repartition(
+    checkpoint_root(labelled.sparkSession)
+    sample = rows.where(_sampled(count)).select("text", "toxic").distinct().repartition(
         max(1, labelled.sparkSession.sparkContext.defaultParallelism)).checkpoint()
     totals = dict(sample.groupBy("toxic").count().collect())
     toxic_docs, clean_docs = totals.get(1, 0), totals.get(0, 0)
