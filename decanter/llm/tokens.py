@@ -33,9 +33,9 @@ NEW_LETTERS = """
     1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
 _NEW = "[" + "".join("-".join(chr(int(end, 16)) for end in ends.split("-")) for ends in NEW_LETTERS.split()) + "]"
 
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 150_000
 REMEMBERED_CHARS = 40
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 500_000
 BLOCK_CELLS = 100_000
 LONG_BYTES = 256
 
@@ -215,9 +215,10 @@ class BytePairs(dict):
                 block, size = [], 0
         return found + self._encode_block(block)
 
-    def decode(self, tokens: list[int]) -> str:
-        """The text that tokens spell; unknown ones are left out, and broken UTF-8 becomes replacement signs."""
-        return b"".join(map(self.spelled.get, tokens, repeat(b""))).decode("utf-8", "replace")
+
+def spell(tokens: list[int], spelled: dict[int, bytes]) -> str:
+    """The text that tokens spell; unknown ones are left out, and broken UTF-8 becomes replacement signs."""
+    return b"".join(map(spelled.get, tokens, repeat(b""))).decode("utf-8", "replace")
 
 
 def read_vocabulary(path: str) -> BytePairs:
@@ -251,12 +252,11 @@ def decode_tokens(docs: DataFrame, vocabulary: BytePairs, tokens: str = "tokens"
     left out.  An input column of that name is replaced, all others stay.
     """
     ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary.spelled)
 
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for rows in batches:
-            yield pa.array([shared.value.decode(r.as_py()) if r.is_valid else None for r in rows], pa.string())
+    def decode(rows: pa.Array) -> pa.Array:
+        return pa.array([spell(r.as_py(), shared.value) if r.is_valid else None for r in rows], pa.string())
 
     return docs.withColumn(text, decode(F.col(f"`{tokens}`")))
 
