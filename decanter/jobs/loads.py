@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decanter.plans import loads as L
-from decanter.plans.warehouse import EPOCH_MARK, Warehouse
+from decanter.plans.warehouse import Warehouse
 from decanter.session import new_work_dir
 from decanter.sources.tables import read_table
 
@@ -91,11 +91,9 @@ def quarantine_bad_lines(spark: SparkSession, root: str, strict: bool = False) -
     With ``strict`` a line that cannot load fails the job before any fact is written.
     """
     wh = seeded_warehouse(spark, root, "quarantine")
-    latest = wh.staged().agg(F.max("processed_timestamp")).first()[0]
-    if latest is None:
+    run = L.load_as_dimensions_stand(wh, strict)
+    if run is None:
         return spark.createDataFrame([], "line_id bigint, reasons array<string>")
-    run = L.LoadRun(wh, wh.next_batch_id(), latest, EPOCH_MARK, strict=strict, update_dimensions=False, store_rule="whole")
-    run.execute()
     return wh.quarantine(run.batch).select("line_id", "reasons")
 
 

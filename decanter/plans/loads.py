@@ -201,8 +201,8 @@ class LoadRun:
         return self.wh.write(facts, *self._folder("sales_fact"))
 
     def write_quarantine(self) -> DataFrame:
-        rejects = self.measured().filter(F.size("reasons") > 0).select(
-            "line_id", "reasons", "invoice_line_no", "store", "file_name", "processed_timestamp")
+        """Set lines aside as cleaned, so that they can be judged again."""
+        rejects = self.measured().filter(F.size("reasons") > 0).select(*self.clean().columns, "reasons")
         return self.wh.write(rejects, *self._folder("quarantine"))
 
     def outcomes(self) -> DataFrame:
@@ -287,6 +287,70 @@ def initial_load(wh: Warehouse, run_time: dt.datetime | None = None) -> DataFram
     return incremental_load(wh, run_time)
 
 
+def load_as_dimensions_stand(wh: Warehouse, strict: bool = False) -> LoadRun | None:
+    """Load every staged line without updating a dimension; the run, or None when nothing is staged."""
+    latest = wh.staged().agg(F.max("processed_timestamp")).first()[0]
+    if latest is None:
+        return None
+    run = LoadRun(wh, wh.next_batch_id(), latest, EPOCH_MARK, strict=strict, update_dimensions=False, store_rule="whole")
+    run.execute()
+    return run
+
+
+class QuarantineRun(LoadRun):
+    """A load of the lines that earlier loads set aside, against repaired dimensions.
+
+    Its quarantine holds every line judged again with the reasons that still
+    hold; a line without any has been loaded.
+    """
+
+    def clean(self) -> DataFrame:
+        return self.wh.quarantined().drop("reasons")
+
+    def write_dimensions(self) -> dict[str, DataFrame]:
+        """Dimensions with one active version for each key, and the sale dates of these lines."""
+        dates = self.wh.dimension("date")
+        found = {"date": dates.unionByName(D.new_dates(self.clean(), dates))}
+        found |= {name: D.repair_duplicate_versions(self.wh.dimension(name), spec) for name, spec in D.SPECS.items()}
+        return {name: self.wh.write(dim, *self._folder(f"{name}_dim")) for name, dim in found.items()}
+
+    def write_quarantine(self) -> DataFrame:
+        return self.wh.write(self.measured().select(*self.clean().columns, "reasons"), *self._folder("quarantine"))
+
+    def counters(self) -> DataFrame:
+        rows = [(c, self.metrics.get(c, 0)) for c in COUNTERS]
+        return self.wh.spark.createDataFrame(rows, "counter string, value bigint")
+
+
+def reload_quarantined(wh: Warehouse) -> DataFrame:
+    """Repair the dimensions, load the lines set aside that can load now, and return their facts.
+
+    A load that stopped is finished first.  Facts are stamped with the latest
+    load time, so that lines staged since then stay pending.  When no line can
+    load and no dimension needs repair, nothing changes.
+    """
+    if wh.pending_intent() is not None:
+        resume_load(wh)
+    if wh.quarantined() is None:
+        return empty_facts(wh)
+    time = wh.latest_load_time()
+    run = QuarantineRun(wh, wh.next_batch_id(), time, time)
+    repaired = run.write_dimensions()
+    run.write_measured()
+    if not run.metrics["loaded"] and all(dim.count() == wh.dimension(name).count() for name, dim in repaired.items()):
+        return empty_facts(wh)
+    run.write_facts()
+    run.write_quarantine()
+    run.commit()
+    return wh.batch_facts(run.batch)
+
+
+def undo_last_load(wh: Warehouse) -> DataFrame:
+    """Take back the latest load, so that its lines are pending again; the facts that are left."""
+    wh.undo_latest_load()
+    return wh.facts()
+
+
 def staging_days(staged: DataFrame) -> list[tuple[dt.date, dt.datetime]]:
     """(day, latest stamp of that day) for each staging day, in order (one row per day)."""
     per_day = staged.groupBy(F.to_date("processed_timestamp").alias("day")).agg(

@@ -9,6 +9,7 @@ Layout under ``root``::
     quarantine/batch=<id>/       rejected lines of load <id>, with reasons
     load_intents/batch=<id>/     batch id, run time and mark, written first
     load_runs/batch=<id>/        run record with counters, written last
+    undone_loads/undo=<id>/      loads taken back, which no reader sees again
     replaced_<table>/run=<id>/   a whole table rewritten by a correction
     replacements/run=<id>/       the tables a correction replaced, written last
 
@@ -42,6 +43,10 @@ WAREHOUSE_TABLES = ["staged_lines", "file_ledger", *(f"{name}_dim" for name in D
 EPOCH_MARK = dt.datetime(1900, 1, 1)
 
 
+class LoadRewrittenError(RuntimeError):
+    """Raised when a load cannot be taken back because a correction has rewritten its rows."""
+
+
 class Warehouse:
     """Handle on a warehouse folder (and an optional read-only seed folder)."""
 
@@ -52,6 +57,7 @@ class Warehouse:
         self.seed = seed
         self.seed_tables = seed_tables
         self._loads: list[int] | None = None
+        self._undone: set[int] | None = None
         self._intents: list[dict] | None = None
         self._seed_mark: tuple | None = None
         self._ingests: list[str] | None = None
@@ -87,12 +93,19 @@ class Warehouse:
         return self.spark.createDataFrame([], schema)
 
     # ------------------------------------------------------------ run bookkeeping
+    def undone_loads(self) -> set[int]:
+        """Batch ids of loads taken back."""
+        if self._undone is None:
+            undone = self._read(self.path("undone_loads"))
+            self._undone = set() if undone is None else {r.batch for r in undone.collect()}  # a row for each load
+        return self._undone
+
     def committed_loads(self) -> list[int]:
-        """Batch ids with a run record (looked up once, refreshed after each commit)."""
+        """Batch ids with a run record, but for undone ones (looked up once, refreshed after each commit)."""
         if self._loads is None:
             runs = self._read(self.path("load_runs"))
             self._loads = [] if runs is None else sorted(
-                {r[0] for r in runs.select("batch").distinct().collect()})
+                {r[0] for r in runs.select("batch").distinct().collect()} - self.undone_loads())
         return self._loads
 
     def intents(self) -> list[dict]:
@@ -104,12 +117,12 @@ class Warehouse:
 
     def pending_intent(self) -> dict | None:
         """The latest load intent that has no run record (a load that stopped), if any."""
-        done = set(self.committed_loads())
+        done = {*self.committed_loads(), *self.undone_loads()}
         rows = [r for r in self.intents() if r["batch"] not in done]
         return max(rows, key=lambda r: r["batch"]) if rows else None
 
     def next_batch_id(self) -> int:
-        return max((r["batch"] for r in self.intents()), default=0) + 1
+        return max((*(r["batch"] for r in self.intents()), *self.committed_loads(), *self.undone_loads()), default=0) + 1
 
     def committed_ingests(self) -> list[str]:
         """Ingest ids with ledger rows (looked up once, refreshed after each ledger write)."""
@@ -213,13 +226,22 @@ class Warehouse:
     def quarantine(self, batch: int) -> DataFrame | None:
         return self._read(self.path("quarantine", f"batch={batch}"))
 
+    def quarantined(self) -> DataFrame | None:
+        """Lines that committed loads set aside and no later one took, each with its latest reasons; None if there never were any."""
+        loads, found = self.committed_loads(), self._read(self.path("quarantine"))
+        if found is None or not loads:
+            return None
+        found = found.where(F.col("batch").isin(loads))
+        latest = found.groupBy("line_id").agg(F.max("batch").alias("batch"))
+        return found.join(latest, ["line_id", "batch"]).where(F.size("reasons") > 0).drop("batch")
+
     def run_record(self, batch: int) -> DataFrame | None:
         return self._read(self.path("load_runs", f"batch={batch}"))
 
     def run_records(self) -> DataFrame:
         """The records of all committed loads; a counter is one row."""
         found = self._read(self.path("load_runs"))
-        return found if found is not None else self._empty(
+        return found.where(F.col("batch").isin(self.committed_loads())) if found is not None else self._empty(
             "counter string, value bigint, run_time timestamp_ntz, mark timestamp_ntz, batch int")
 
     # ------------------------------------------------------------ writes
@@ -227,14 +249,34 @@ class Warehouse:
         """Replace one run folder with ``df`` and return it read back (lineage cut)."""
         target = self.path(*parts)
         df.write.mode("overwrite").parquet(target)
-        if parts[0] == "load_runs":
-            self._loads = None
+        if parts[0] in ("load_runs", "undone_loads"):
+            self._loads = self._undone = None
         if parts[0] == "load_intents":
             self._intents = None
         if parts[0] == "file_ledger":
             self._ingests = None
         return self.spark.read.parquet(target)
 
+    def undo_latest_load(self) -> int | None:
+        """Take back the latest committed load and return its batch id; None, changing nothing, if there is none.
+
+        One record hides all that the load wrote.  A later load that stopped is
+        given up with it, as it would go on from the load taken back.  Loads
+        that a correction has since worked into a whole new table cannot be
+        taken back.
+        """
+        loads = self.committed_loads()
+        if not loads:
+            return None
+        batch = loads[-1]
+        rewritten = sorted(t for t, (_, holds) in self.replacements().items()
+                           if t not in ("staged_lines", "file_ledger") and str(batch) in holds)
+        if rewritten:
+            raise LoadRewrittenError(f"load {batch} is part of corrected tables: {', '.join(rewritten)}")
+        gone = [(batch,), *((r["batch"],) for r in self.intents() if r["batch"] > batch and r["batch"] not in self.undone_loads())]
+        self.write(self.spark.createDataFrame(gone, "batch int").coalesce(1), "undone_loads", f"undo={batch}")
+        return batch
+
     def next_replacement(self) -> int:
         """Number of the next correction; the same until one is committed."""
         return max((run for run, _ in self.replacements().values()), default=0) + 1
