@@ -42,9 +42,12 @@ SAMPLE_DOCS = 20_000
 FREQUENT_DOCS = 8
 # Small enough that the comparison compiles to one fast method.
 SKETCH_BITS = 512
-# Members of a key that all its others are compared with before the components
+# About so many members of a key are compared with all its others before the components
 # are drawn up again; after that, all that are still apart are compared.
 HEADS = 32
+# Similar documents share many keys.  So many of a member's preceding keys are
+# known at each, to leave out pairs that meet at one of those as well.
+EARLIER_KEYS = 16
 
 
 def shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -218,31 +221,35 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id")
     firsts = nodes.where("n > 1").select("node", F.col("doc").alias("first"))
     copies = stored(signed.select("node", "doc").join(firsts, "node").where("doc <> first").select("doc"), f"{folder}/copies")
     offers = signed.join(broadcast_if_small(copies), "doc", "left_anti").select(F.explode("keys").alias("key"), "node")
-    run = Window.partitionBy("key").orderBy("node")
-    first = F.first("node").over(run.rowsBetween(Window.unboundedPreceding, 0))
-    met = stored(offers.select("key", "node", first.alias("head")).where("head <> node").distinct(), f"{folder}/met")
+    shared = offers.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head <> last").drop("last")
+    met = stored(offers.join(shared, "key").where("head <> node").distinct(), f"{folder}/met")
 
     a, b = (nodes.select(F.col("node").alias(c), F.col("outline").alias(f"outline_{c}")) for c in "ab")
     pairs = (met.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct().join(a, "a").join(b, "b")
              .where(_may_be_similar("outline_a", "outline_b")).select("a", "b"))
     merges = [connected_components(_verified(pairs, nodes, texts, f"{folder}/heads"))]
     waiting = met.select("key", "node")
+    # A pair that also shares one of the keys just before this one is compared there.
+    before = Window.partitionBy("node").orderBy("key").rowsBetween(-EARLIER_KEYS, -1)
     for step, heads in (("more-heads", HEADS), ("rest", None)):
         # Keys whose members, but for the heads they were compared with, are still spread over several components.
         placed = _placed(waiting, merges)
-        mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        placed = stored(placed.join(mixed.select("key"), "key", "left_semi").withColumn("rank", F.row_number().over(run)),
+        mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+                 .where("low <> high").drop("low", "high"))
+        chosen = F.pmod(F.xxhash64("key", "node"), F.ceil(F.col("n") / heads)) == 0 if heads else F.lit(True)
+        placed = stored(placed.join(mixed, "key").withColumn("ahead", chosen).withColumn("earlier", F.collect_list("key").over(before)).drop("n"),
                         f"{folder}/{step}-placed")
         if placed.isEmpty():
             break
         drawn = placed.join(nodes.select("node", "outline"), "node")
-        ahead = (drawn.where(F.col("rank") <= heads) if heads else drawn).select(
-            "key", F.col("node").alias("a"), F.col("component").alias("other"), F.col("outline").alias("head"))
-        apart = F.expr("a < node and component <> other") & _may_be_similar("head", "outline")
-        pairs = drawn.join(ahead, "key").where(apart).select("a", F.col("node").alias("b"), "other", "component").distinct()
+        leading = drawn.where("ahead").select("key", F.col("node").alias("a"), F.col("component").alias("other"),
+                                              F.col("outline").alias("head"), F.col("earlier").alias("before"))
+        apart = (F.expr("component <> other and (a < node or not ahead) and not arrays_overlap(earlier, before)")
+                 & _may_be_similar("head", "outline"))
+        pairs = drawn.join(leading, "key").where(apart).select("a", F.col("node").alias("b"), "other", "component").distinct()
         found = _verified(pairs, nodes, texts, f"{folder}/{step}")
         merges.append(connected_components(found.select(F.col("other").alias("a"), F.col("component").alias("b"))))
-        waiting = placed.where(F.col("rank") > heads).select("key", "node") if heads else waiting
+        waiting = placed.where("not ahead").select("key", "node")
 
     grouped = stored(_placed(signed.select("doc_id", "node", "n_shingles"), merges), f"{folder}/grouped")
     smallest = (grouped.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n"))

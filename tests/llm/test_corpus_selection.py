@@ -113,18 +113,36 @@ def shingle_set(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_similar_documents_match_brute_force(docs, rows):
+def linked_groups(rows):
+    """``doc_id, n_shingles, component_id`` by comparing all pairs."""
     sets = [(r[0], shingle_set(r[1])) for r in rows]
-    group = {i: i for i, _ in sets}
-    for _ in sets:  # spread the smallest id until nothing changes
+    links = [(a, b) for (a, x), (b, y) in itertools.combinations(sets, 2) if x and y and 100 * len(x & y) >= 80 * len(x | y)]
+    group, before = {i: i for i, _ in sets}, None
+    while group != before:  # spread the smallest id until nothing changes
         before = dict(group)
-        for (a, x), (b, y) in itertools.combinations(sets, 2):
-            if x and y and 100 * len(x & y) >= 80 * len(x | y):
-                group[a] = group[b] = min(group[a], group[b])
-        if before == group:
-            break
-    found = similar_documents(docs).collect()
-    assert sorted(map(tuple, found)) == sorted((i, len(s), group[i]) for i, s in sets)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return sorted((i, len(s), group[i]) for i, s in sets)
+
+
+def test_similar_documents_match_brute_force(docs, rows):
+    assert sorted(map(tuple, similar_documents(docs).collect())) == linked_groups(rows)
+
+
+def test_edited_copies_that_mostly_do_not_link(spark):
+    rng = random.Random(5)
+    rows = []
+    for family in range(2):
+        base = prose(rng, 300).split()
+        for i in range(140):
+            words = list(base)
+            for place in rng.sample(range(300), rng.choice([2, 3, 4, 4, 5, 5, 6, 7, 8])):
+                words[place] = f"edit{rng.random()}"
+            rows.append((1000 * family + i, " ".join(words)))
+    expected = linked_groups(rows)
+    assert 20 < len({c for _, _, c in expected}) < len(rows)
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == expected
 
 
 def test_one_of_each_group_stays_whatever_the_ids(spark):
