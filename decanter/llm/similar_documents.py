@@ -47,7 +47,7 @@ SKETCH_BITS = 512
 HEADS = 32
 # Similar documents share many keys.  So many of a member's preceding keys are
 # known at each, to leave out pairs that meet at one of those as well.
-EARLIER_KEYS = 16
+EARLIER_KEYS = 8
 
 
 def shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -221,8 +221,8 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id")
     firsts = nodes.where("n > 1").select("node", F.col("doc").alias("first"))
     copies = stored(signed.select("node", "doc").join(firsts, "node").where("doc <> first").select("doc"), f"{folder}/copies")
     offers = signed.join(broadcast_if_small(copies), "doc", "left_anti").select(F.explode("keys").alias("key"), "node")
-    shared = offers.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head <> last").drop("last")
-    met = stored(offers.join(shared, "key").where("head <> node").distinct(), f"{folder}/met")
+    first = F.first("node").over(Window.partitionBy("key").orderBy("node").rowsBetween(Window.unboundedPreceding, 0))
+    met = stored(offers.select("key", "node", first.alias("head")).where("head <> node").distinct(), f"{folder}/met")
 
     a, b = (nodes.select(F.col("node").alias(c), F.col("outline").alias(f"outline_{c}")) for c in "ab")
     pairs = (met.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct().join(a, "a").join(b, "b")
