@@ -40,9 +40,16 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
-    """What a mix of 1.5 times all words takes of each document, with sources weighing 3, 1, 2 in turn."""
-    planned = plan_mix(read_raw_table(spark, root, "documents"), cycle=(3.0, 1.0, 2.0), budget=1.5, max_epochs=2)
-    return planned.select("doc_id", "size", "source_size", "target", "taken", "positions")
+    """What a mix of 1.5 times all words takes of each document, in training order.
+
+    Sources weigh 3, 1, 2 in turn on average: the first and third gain weight
+    over the run, the second loses it.  Documents that the mix leaves out come last.
+    """
+    planned = plan_mix(read_raw_table(spark, root, "documents").select("doc_id", "text", "source"),
+                       cycle=((2.0, 4.0), (1.5, 0.5), (1.0, 3.0)), budget=1.5, max_epochs=2)
+    # Stored, as sorting by range reads its input twice.
+    plan = planned.select("doc_id", "size", "source_size", "target", "taken", "positions").checkpoint()
+    return plan.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def detect_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from corpus_pipeline import keep_one_of_similar
 from decanter.llm.components import connected_components
 from decanter.llm.contamination import mark_contamination
+from decanter.llm.jobs import mix_sources
 from decanter.llm.mixing import plan_mix, training_order
 from decanter.llm.sharding import assign_shards
 from decanter.llm.similar_documents import similar_documents
@@ -96,6 +97,24 @@ def test_weights_that_rise_place_documents_late(spark):
     assert means["a"] > means["b"]
 
 
+def test_mix_keeps_columns_named_like_its_own(spark):
+    rows = [(i, "four words of text", "ab"[i % 2], i, i, i, i) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, start_weight long, end_weight long, source_key long, weight long")
+    found = plan_mix(docs, cycle=((1.0, 3.0), 2.0)).select(*docs.columns)
+    assert sorted(map(tuple, found.collect())) == rows
+
+
+def test_the_mix_job_returns_documents_in_training_order(spark, docs, rows, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = mix_sources(spark, str(tmp_path)).collect()
+    times = [r.positions[0] if r.positions else 2.0 for r in found]
+    assert times == sorted(times) and len(found) == len(rows)
+    constant = plan_mix(docs, cycle=(3.0, 1.0, 2.0)).collect()
+    assert {(r.source_size, r.target) for r in found} == {(r.source_size, r.target) for r in constant}
+    assert sum(r.taken for r in found) == sum(r.taken for r in constant)
+    assert sorted(r.positions for r in found) != sorted(r.positions for r in constant)
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("example.org", "/en/1", "block"), (None, "/", "block")],
                                   "host string, path string, verdict string")
