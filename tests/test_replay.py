@@ -56,3 +56,11 @@ def test_days_together_equal_days_one_by_one(spark, seed, tmp_path, monkeypatch)
             assert sorted(a.select(*b.columns).collect(), key=str) == sorted(b.collect(), key=str)
     monkeypatch.undo()
     assert L.replay_runs(together).count() == together.facts().count() == 4
+
+
+def test_history_of_days_together(spark, seed, tmp_path, monkeypatch):
+    monkeypatch.setattr(L, "incremental_load", None)
+    history = sorted(L.load_history(replayed(spark, seed, tmp_path)).collect())
+    assert [(r.run_time, r.mark, r.pending, r.undated, r.rejected, r.loaded) for r in history] == [
+        (DAYS[0], EPOCH_MARK, 2, 0, 1, 1), (DAYS[1], DAYS[0], 3, 0, 0, 2), (DAYS[2], DAYS[1], 1, 1, 0, 0), (DAYS[3], DAYS[1], 2, 0, 0, 1)]
+    assert [(r.store_inserted, r.store_changed) for r in history] == [(1, 0), (1, 1), (0, 1), (0, 0)]
