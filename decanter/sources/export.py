@@ -7,6 +7,9 @@ from decanter.schemas import RAW_COLUMNS
 
 EXPORT_COLUMNS = ["line_id", *RAW_COLUMNS, "file_name"]
 
+# A file with quoted line breaks is read by one task, so no file holds more rows than this.
+FILE_ROWS = 100_000
+
 
 def write_csv(df: DataFrame, folder: str) -> None:
     """Headered CSV into a new folder; fields holding commas, quotes or line breaks are quoted.
@@ -14,7 +17,7 @@ def write_csv(df: DataFrame, folder: str) -> None:
     Nulls are written as empty fields and empty text as a quoted empty field,
     so the two stay apart when read back.
     """
-    (df.write.mode("errorifexists").option("header", True).option("escape", '"').option("quote", '"')
+    (df.write.mode("errorifexists").option("maxRecordsPerFile", FILE_ROWS).option("header", True).option("escape", '"').option("quote", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", None).option("emptyValue", '""').csv(folder))
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from decanter.operators import dedup
+from decanter.sources import export
 
 
 def test_copies_meet_without_moving_their_values(spark):
@@ -14,3 +17,12 @@ def test_copies_meet_without_moving_their_values(spark):
     assert sorted(found.collect()) == [(1, 2), (2, 2)]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(digest" in plan and "hashpartitioning(x" not in plan
+
+
+def test_exported_files_are_small_and_read_back_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(export, "FILE_ROWS", 10)
+    lines = spark.range(95).coalesce(1).select(
+        F.col("id").alias("line_id"), *[F.lit("two\nlines").alias(c) for c in export.EXPORT_COLUMNS[1:]])
+    back = export.export_staged_csv(lines, str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 10
+    assert back.exceptAll(lines.withColumn("line_id", F.col("line_id").cast("string"))).isEmpty() and back.count() == 95
