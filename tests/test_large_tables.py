@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from decanter.jobs import analysis
 from decanter.operators import dedup
 from decanter.sources import export
 
@@ -26,3 +27,8 @@ def test_exported_files_are_small_and_read_back_whole(spark, tmp_path, monkeypat
     back = export.export_staged_csv(lines, str(tmp_path / "csv"))
     assert len(list((tmp_path / "csv").glob("*.csv"))) == 10
     assert back.exceptAll(lines.withColumn("line_id", F.col("line_id").cast("string"))).isEmpty() and back.count() == 95
+
+
+def test_pairs_of_items_are_counted_as_numbers(spark, sf001):
+    plan = analysis.items_bought_together(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "shiftleft" in plan and "hashpartitioning(item_a" not in plan
