@@ -38,14 +38,14 @@ def quarter_restatements(facts: DataFrame, date_dim: DataFrame) -> DataFrame:
         "now": F.col("replaced").isNull(),
         "late": F.expr("replaced is null and coalesce(first_known > published_on, false)"),
     }).where("then or now")
-    latest = facts.agg(F.max("processed_timestamp").alias("latest"))
+    latest = facts.agg(F.max("processed_timestamp")).scalar()
 
     def total(which: str):
         return F.sum(F.when(F.col(which), F.col("profit")).otherwise(0)).cast("decimal(20,2)")
 
     sums = parts.groupBy("starts", "published_on").agg(
         total("then").alias("profit_published"), total("late").alias("profit_late"), total("now").alias("profit_now"))
-    return sums.join(F.broadcast(latest), F.col("published_on") <= F.col("latest")).select(
+    return sums.where(F.col("published_on") <= latest).select(
         F.year("starts").cast("bigint").alias("year"), F.quarter("starts").cast("bigint").alias("quarter"), "published_on",
         "profit_published", "profit_late",
         (F.col("profit_now") - F.col("profit_published") - F.col("profit_late")).cast("decimal(20,2)").alias("profit_corrected"),
