@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from decanter.operators import dedup
 from decanter.operators.cleaning import annotate_lines
@@ -52,3 +53,12 @@ def test_loads_write_the_text_of_loaded_lines_once(spark, seed, tmp_path):
     assert run.execute().count() == 3
     assert {(r.line_id, r.address) for r in run.measured().collect()} == {(1, None), (3, None), (4, None), (6, "1 MAIN")}
     assert [(r.line_id, r.address, r.reasons) for r in wh.quarantined().collect()] == [(6, "1 MAIN", ["overflow"])]
+
+
+def test_distinct_lines_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "PART_ROWS", 100)
+    lines = spark.range(3000).select((F.col("id") % 1500).cast("string").alias("a"), F.lit(None).cast("string").alias("b"))
+    found = dedup.distinct_rows(lines, ["a", "b"])
+    assert found.rdd.getNumPartitions() > 30 and sorted(int(r.a) for r in found.collect()) == list(range(1500))
+    copies = lines.withColumn("a", F.when(F.col("a") < "2", F.col("a")))
+    assert sorted(dedup.distinct_rows(copies, ["a", "b"]).collect(), key=str) == sorted(copies.distinct().collect(), key=str)
