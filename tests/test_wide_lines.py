@@ -7,11 +7,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from decanter.operators import dedup
+from decanter.operators import corrections, dedup
 from decanter.operators.cleaning import annotate_lines
 from decanter.plans import loads as L
 from decanter.plans.warehouse import Warehouse
-from decanter.schemas import RAW_COLUMNS, STAGED_LINES
+from decanter.schemas import RAW_COLUMNS, STAGED_LINES, STORE_DIM
 from tests.test_plans import physical_plan
 
 # A made-up sales line.
@@ -62,3 +62,9 @@ def test_distinct_lines_are_compared_in_parts(spark, monkeypatch):
     assert found.rdd.getNumPartitions() > 30 and sorted(int(r.a) for r in found.collect()) == list(range(1500))
     copies = lines.withColumn("a", F.when(F.col("a") < "2", F.col("a")))
     assert sorted(dedup.distinct_rows(copies, ["a", "b"]).collect(), key=str) == sorted(copies.distinct().collect(), key=str)
+
+
+def test_store_corrections_read_the_lines_once(spark, seed):
+    lines = annotate_lines(spark.read.parquet(f"{seed}/staged_lines.parquet")).where("not superseded and not incomplete")
+    corrected = corrections.backdated_stores(lines, spark.createDataFrame([], STORE_DIM))
+    assert corrected.inputFiles() == [] and [(r.store_id, r.address) for r in corrected.collect()] == [(10, "1 MAIN")]
