@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from decimal import Decimal
 
@@ -10,6 +11,7 @@ import pytest
 from decanter.functions import round2, to_decimal_exact
 from decanter.jobs import sql as reference
 from decanter.jobs import warehouse
+from decanter.operators import facts as FX
 from tests.compare import diff, duck, rows_of, rows_of_duck
 from tests.conftest import data_dir
 
@@ -73,3 +75,24 @@ def test_large_profits_count_in_the_quarterly_report(spark):
         "date date, state_bottle_retail double, sale_bottles double, state_bottle_cost double, sale_dollars double, "
         "sale_liters double")
     assert [r["total_profit"] for r in quarterly_profit(lines).collect()] == [Decimal("120000000.00")]
+
+
+def test_a_lookup_by_day_meets_the_versions_of_one_month_only(spark):
+    first = dt.date(2024, 1, 1)
+    days = [first + dt.timedelta(d) for d in range(100)]  # one item changes daily, the other never
+    history = spark.createDataFrame(
+        [("10", i, day, days[i + 1] if i < 99 else None) for i, day in enumerate(days)] + [("20", 500, first, None)],
+        "itemno string, item_key bigint, start_date date, end_date date")
+    last = dt.date(2024, 6, 15)
+    found = FX.key_map_by_day(history, "itemno", "item_key", last)
+    assert found.groupBy("itemno", "__month").count().agg({"count": "max"}).first()[0] <= 32
+
+    stores = spark.createDataFrame([], "store_id bigint, store_key bigint, start_date date, end_date date")
+    vendors = spark.createDataFrame([], "vendor_no string, vendor_key bigint, start_date date, end_date date")
+    dates = spark.createDataFrame([], "date date, date_key bigint")
+    lines = spark.createDataFrame([(item, "1", "1", day, day) for item in ("10", "20", "30") for day in (*days, last)],
+                                  "itemno string, store string, vendor_no string, date date, run_date date")
+    keys = FX.resolve_keys(lines, {"item": history, "store": stores, "vendor": vendors}, dates, day="run_date")
+    assert sorted((r.itemno, r.run_date, r.item_key) for r in keys.collect()) == [
+        *(("10", day, i) for i, day in enumerate(days)), ("10", last, 99),
+        *(("20", day, 500) for day in (*days, last)), *(("30", day, -1) for day in (*days, last))]
